@@ -157,4 +157,4 @@ def next_week_rate_by(statuses: DataFrame, key: Column, name: str) -> DataFrame:
 def metric_line(rate_row) -> str:
     """The report line of a computed rate, e.g. ``Metric: 37%``."""
     pct = rate_row["next_week_pct"]
-    return f"Metric: {'n/a' if pct is None else pct}%"
+    return "Metric: n/a (no registered users)" if pct is None else f"Metric: {pct}%"

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from weekpulse import catalog
 from weekpulse.functions.calendar import iso_week, utc_year, weeks_between, whole_seconds_between
 from weekpulse.operators import retention as R
+from weekpulse.plans.logreports import LOG_OBJECTS_SQL
+from weekpulse.schema import APP_LOADED, REGISTERED
+from weekpulse.sources import eventlog as L
 
 NEXT_WEEK_RATE_SQL = """
 WITH ev AS (
@@ -45,6 +48,19 @@ def _tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return catalog.registrations(spark, root), catalog.app_loads(spark, root)
 
 
+def with_parsed_log(registrations: DataFrame, app_loads: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """History tables extended with the registrations and loads parsed from ``lines``.
+
+    Only ``initiator_id`` and ``time`` are kept, which is all the rate needs;
+    the log is parsed once per side and Catalyst prunes the other fields.
+    """
+    parsed = L.parse_events(lines).select("target", "initiator_id", "time")
+    cols = ["initiator_id", "time"]
+    regs = registrations.select(*cols).unionByName(parsed.filter(F.col("target") == REGISTERED).select(*cols))
+    loads = app_loads.select(*cols).unionByName(parsed.filter(F.col("target") == APP_LOADED).select(*cols))
+    return regs, loads
+
+
 def next_week_rate(spark: SparkSession, root: str) -> DataFrame:
     """Share of registered users whose first load is in the week after their first registration."""
     return R.next_week_rate(*_tables(spark, root))
@@ -129,3 +145,163 @@ def join_side_projection(spark: SparkSession, root: str) -> DataFrame:
         utc_year("time").alias("year_registered"),
         iso_week("time").alias("week_registered"),
     )
+
+
+def next_week_rate_all_history(spark: SparkSession, root: str) -> DataFrame:
+    """The next-week rate over the history tables together with the parsed log."""
+    regs, loads = with_parsed_log(*_tables(spark, root), catalog.log_lines(spark, root))
+    return R.next_week_rate(regs, loads)
+
+
+def next_week_rate_as_of(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """The rate as it stood at ``as_of``: history plus only the log lines landed by then.
+
+    ``as_of`` defaults to the last landing time, which gives the rate over all
+    history and the whole log.
+    """
+    lines = catalog.log_lines(spark, root)
+    cutoff = F.lit(as_of).cast("timestamp") if as_of is not None else lines.agg(F.max("landed_at")).scalar()
+    landed = lines.filter(F.col("landed_at") <= cutoff)
+    regs, loads = with_parsed_log(*_tables(spark, root), landed)
+    return R.next_week_rate(regs, loads).select(cutoff.alias("as_of"), "*")
+
+
+NEXT_WEEK_RATE_YEAR_WEEK_SQL = """
+WITH ev AS (
+    SELECT initiator_id, time, TRUE AS is_reg FROM registrations
+    WHERE initiator_id IS NOT NULL AND time IS NOT NULL
+    UNION ALL
+    SELECT initiator_id, time, FALSE FROM app_loads
+    WHERE initiator_id IS NOT NULL AND time IS NOT NULL
+), users AS (
+    SELECT min(CASE WHEN is_reg THEN time END) AT TIME ZONE 'UTC' AS r,
+           min(CASE WHEN NOT is_reg THEN time END) AT TIME ZONE 'UTC' AS l
+    FROM ev GROUP BY initiator_id HAVING min(CASE WHEN is_reg THEN time END) IS NOT NULL
+), d AS (
+    SELECT year(l) - year(r) AS dy, weekofyear(l) - weekofyear(r) AS dw FROM users
+)
+SELECT count(*)::BIGINT AS registered_users,
+       count(*) FILTER (WHERE (dy = 0 AND dw = 1) OR (dy = 1 AND dw = -52) OR dw = -51)::BIGINT AS next_week_users,
+       CASE WHEN count(*) = 0 THEN NULL ELSE
+           count(*) FILTER (WHERE (dy = 0 AND dw = 1) OR (dy = 1 AND dw = -52) OR dw = -51) * 100 // count(*)
+       END::BIGINT AS next_week_pct
+FROM d
+"""
+
+# DuckDB: per registered user, first registration and first load and their week Mondays.
+USER_NEXT_WEEK_STATUS_SQL = """
+WITH ev AS (
+    SELECT initiator_id, time, TRUE AS is_reg FROM registrations
+    WHERE initiator_id IS NOT NULL AND time IS NOT NULL
+    UNION ALL
+    SELECT initiator_id, time, FALSE FROM app_loads
+    WHERE initiator_id IS NOT NULL AND time IS NOT NULL
+), users AS (
+    SELECT initiator_id, min(CASE WHEN is_reg THEN time END) AS first_registered,
+           min(CASE WHEN NOT is_reg THEN time END) AS first_loaded
+    FROM ev GROUP BY initiator_id HAVING min(CASE WHEN is_reg THEN time END) IS NOT NULL
+), weeks AS (
+    SELECT *, CAST(date_trunc('week', first_registered AT TIME ZONE 'UTC') AS DATE) AS registered_week,
+              CAST(date_trunc('week', first_loaded AT TIME ZONE 'UTC') AS DATE) AS first_load_week
+    FROM users
+)
+SELECT initiator_id, first_registered, first_loaded, registered_week, first_load_week,
+       CASE WHEN date_diff('day', registered_week, first_load_week) = 7 THEN 1 ELSE 0 END::INTEGER AS app_loaded_status
+FROM weeks
+"""
+
+FIRST_PAIR_PER_USER_SQL = f"""
+SELECT initiator_id, first_registered, first_loaded FROM ({USER_NEXT_WEEK_STATUS_SQL})
+"""
+
+NEXT_WEEK_RATE_BY_COHORT_WEEK_SQL = f"""
+SELECT registered_week AS cohort_week, count(*)::BIGINT AS registered_users,
+       sum(app_loaded_status)::BIGINT AS next_week_users,
+       (sum(app_loaded_status) * 100 // count(*))::BIGINT AS next_week_pct
+FROM ({USER_NEXT_WEEK_STATUS_SQL}) GROUP BY registered_week
+"""
+
+FIRST_LOAD_WEEK_OFFSETS_SQL = f"""
+SELECT (date_diff('day', registered_week, first_load_week) // 7)::INTEGER AS week_offset, count(*)::BIGINT AS users
+FROM ({USER_NEXT_WEEK_STATUS_SQL}) GROUP BY ALL
+"""
+
+USERS_WITHOUT_LOAD_SQL = f"""
+SELECT initiator_id, first_registered FROM ({USER_NEXT_WEEK_STATUS_SQL}) WHERE first_loaded IS NULL
+"""
+
+LOADS_BEFORE_REGISTRATION_SQL = f"""
+SELECT initiator_id, first_registered, first_loaded,
+       (epoch(first_registered) - epoch(first_loaded))::BIGINT AS lead_seconds
+FROM ({USER_NEXT_WEEK_STATUS_SQL}) WHERE first_loaded < first_registered
+"""
+
+# DuckDB: cleaned label of the rows at a user's first time on one side.
+_FIRST_LABEL_SQL = """
+WITH rows AS (
+    SELECT initiator_id, time, nullif(lower(trim({label}, ' ' || chr(9))), '') AS label FROM {table}
+    WHERE initiator_id IS NOT NULL AND time IS NOT NULL
+), firsts AS (SELECT initiator_id, min(time) AS t FROM rows GROUP BY ALL)
+SELECT f.initiator_id, min(r.label) AS label FROM firsts f
+JOIN rows r ON r.initiator_id = f.initiator_id AND r.time = f.t GROUP BY ALL
+"""
+
+NEXT_WEEK_RATE_BY_CHANNEL_SQL = f"""
+WITH s AS ({USER_NEXT_WEEK_STATUS_SQL}), c AS ({_FIRST_LABEL_SQL.format(label="channel", table="registrations")})
+SELECT c.label AS channel, count(*)::BIGINT AS registered_users, sum(s.app_loaded_status)::BIGINT AS next_week_users,
+       (sum(s.app_loaded_status) * 100 // count(*))::BIGINT AS next_week_pct
+FROM s JOIN c USING (initiator_id) GROUP BY c.label
+"""
+
+NEXT_WEEK_RATE_BY_FIRST_DEVICE_SQL = f"""
+WITH s AS ({USER_NEXT_WEEK_STATUS_SQL}), d AS ({_FIRST_LABEL_SQL.format(label="device_type", table="app_loads")})
+SELECT d.label AS first_device, count(*)::BIGINT AS registered_users,
+       sum(s.app_loaded_status)::BIGINT AS next_week_users,
+       (sum(s.app_loaded_status) * 100 // count(*))::BIGINT AS next_week_pct
+FROM s LEFT JOIN d USING (initiator_id) GROUP BY d.label
+"""
+
+EVENT_YEAR_SQL = """
+SELECT initiator_id, time, year(time AT TIME ZONE 'UTC')::INTEGER AS year FROM app_loads
+"""
+
+EVENT_ISO_WEEK_SQL = """
+SELECT initiator_id, time, weekofyear(time AT TIME ZONE 'UTC')::INTEGER AS iso_week FROM app_loads
+"""
+
+JOIN_SIDE_PROJECTION_SQL = """
+SELECT event AS event_registered, initiator_id AS initiator_id_registered, time AS time_registered,
+       year(time AT TIME ZONE 'UTC')::INTEGER AS year_registered,
+       weekofyear(time AT TIME ZONE 'UTC')::INTEGER AS week_registered
+FROM registrations
+"""
+
+NEXT_WEEK_RATE_ALL_HISTORY_SQL_TEMPLATE = """
+WITH {objects}, ev AS (
+    SELECT initiator_id, time, TRUE AS is_reg FROM registrations
+    UNION ALL SELECT initiator_id, time, FALSE FROM app_loads
+    UNION ALL SELECT initiator_id, time AT TIME ZONE 'UTC', target = 'registered' FROM parsed {where}
+), users AS (
+    SELECT min(CASE WHEN is_reg THEN time END) AS r, min(CASE WHEN NOT is_reg THEN time END) AS l
+    FROM ev WHERE initiator_id IS NOT NULL AND time IS NOT NULL
+    GROUP BY initiator_id HAVING min(CASE WHEN is_reg THEN time END) IS NOT NULL
+), flagged AS (
+    SELECT CASE WHEN date_diff('day', CAST(date_trunc('week', r AT TIME ZONE 'UTC') AS DATE),
+                                      CAST(date_trunc('week', l AT TIME ZONE 'UTC') AS DATE)) = 7
+                THEN 1 ELSE 0 END AS s
+    FROM users
+)
+SELECT {as_of}count(*)::BIGINT AS registered_users, coalesce(sum(s), 0)::BIGINT AS next_week_users,
+       CASE WHEN count(*) = 0 THEN NULL ELSE coalesce(sum(s), 0) * 100 // count(*) END::BIGINT AS next_week_pct
+FROM flagged
+"""
+
+NEXT_WEEK_RATE_ALL_HISTORY_SQL = NEXT_WEEK_RATE_ALL_HISTORY_SQL_TEMPLATE.format(
+    objects=LOG_OBJECTS_SQL, where="", as_of=""
+)
+
+NEXT_WEEK_RATE_AS_OF_SQL = NEXT_WEEK_RATE_ALL_HISTORY_SQL_TEMPLATE.format(
+    objects=LOG_OBJECTS_SQL,
+    where="WHERE landed_at <= (SELECT max(landed_at) FROM log_lines)",
+    as_of="(SELECT max(landed_at) FROM log_lines) AS as_of, ",
+)
