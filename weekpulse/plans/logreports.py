@@ -50,6 +50,16 @@ src AS (
 )
 """
 
+PARSED_LOG_ROWS_SQL = f"""
+WITH {LOG_OBJECTS_SQL}
+SELECT target,
+       CASE WHEN target = 'registered' THEN coalesce(channel, device_type) END AS channel,
+       client,
+       CASE WHEN target = 'app_loaded' THEN device_type END AS device_type,
+       event, initiator_id, time
+FROM parsed
+"""
+
 JSON_EVENT_SCAN_SQL = f"""
 WITH {LOG_OBJECTS_SQL}
 SELECT line_id, event, timestamp, initiator_id, device_type, channel, client, locale FROM objs

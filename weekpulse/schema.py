@@ -44,3 +44,15 @@ PARSED_COLUMNS = ("target", "channel", "client", "device_type", "event", "initia
 
 # Columns of the typed JSON scan of the log.
 SCANNED_COLUMNS = ("event", "timestamp", "initiator_id", "device_type", "channel", "client", "locale")
+
+PARSED_SCHEMA = T.StructType(
+    [
+        T.StructField("target", T.StringType()),
+        T.StructField("channel", T.StringType()),
+        T.StructField("client", CLIENT_TYPE),
+        T.StructField("device_type", T.StringType()),
+        T.StructField("event", T.StringType()),
+        T.StructField("initiator_id", T.LongType()),
+        T.StructField("time", T.TimestampType()),
+    ]
+)
