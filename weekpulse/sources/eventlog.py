@@ -122,3 +122,31 @@ def app_loaded_rows(parsed: DataFrame) -> DataFrame:
     """The ``app_loaded`` table's columns of parsed load rows."""
     return parsed.filter(F.col("target") == APP_LOADED).select("client", "device_type", "event", "initiator_id", "time")
 
+
+
+def inferred_schema(objects: DataFrame) -> str:
+    """DDL of the merged type of every JSON object in ``objects``, inferred from the data.
+
+    Spark merges the per-row types on the executors; only the resulting type
+    string comes back. Fields whose values disagree in type become VARIANT.
+    """
+    merged = objects.agg(F.schema_of_variant_agg(OBJ)).first()[0]
+    return merged.replace("OBJECT<", "STRUCT<") if merged else "STRUCT<>"
+
+
+def parse_with_inferred_fields(lines: DataFrame) -> DataFrame:
+    """Registration and load rows keeping every JSON field, typed by inference.
+
+    Fields the parse job defines keep its rules: ``event`` and the ``channel``
+    and ``device_type`` texts, ``initiator_id`` (JSON integers only), ``client``
+    and the normalised ``time``, which replaces ``timestamp``. Registrations
+    carry their device type as ``channel``, as the parse job does. Any other
+    field comes through with the type inferred over all lines, objects as
+    structs and lists as arrays.
+    """
+    objs = object_lines(lines).filter(J.text_field(OBJ, "event").isin(*EVENT_NAMES))
+    ddl = inferred_schema(objs)
+    fixed = {"event", "timestamp", "initiator_id", "device_type", "channel", "client"}
+    inferred = objs.select(F.try_variant_get(OBJ, "$", ddl).alias("_row"), *_parsed_projection())
+    extra = [f.name for f in inferred.schema["_row"].dataType.fields if f.name not in fixed]
+    return inferred.select(*[c for c in inferred.columns if c != "_row"], *[F.col(f"_row.`{n}`").alias(n) for n in extra])
