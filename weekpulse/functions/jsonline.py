@@ -2,15 +2,19 @@
 
 A line is *blank* when it is empty or made only of spaces and tabs. Otherwise it
 is usable only when its whole text is exactly one JSON object. Spark's JSON
-readers, ``from_json`` and ``parse_json`` all stop after the first complete value
-and ignore what follows, so ``{"a":1}}`` would pass them. ``line_object`` closes
-that gap without leaving the JVM: it parses ``[<line>,<hash of line>]`` with the
-strict variant parser. The array only closes with the hash as its second
-element when the line is one complete value, since a line cannot contain its own
-64-bit hash. The parser also refuses what JSON forbids (single quotes, NaN,
-leading zeros, duplicate keys), so every malformed shape yields NULL.
-
-Fields are read from the resulting VARIANT with exact, case-sensitive keys.
+readers stop after the first complete value and ignore what follows, so
+``{"a":1}}`` would pass them. ``checked_fields`` closes that gap in the same
+single parse that reads the fields: it parses ``[<line>,{"h":<hash of line>}]``
+with ``from_json``. The array only closes with our hash object as its second
+element when the line is one complete value, since a line cannot contain its
+own 64-bit hash. Single quotes and NaN are switched off, and Jackson's defaults
+already refuse comments, leading zeros, trailing commas and unquoted names, so
+what passes is standard JSON; a repeated key keeps its last value.
+
+Fields are declared, matched exactly (case matters) and pruned by Catalyst to
+those a query reads: strings come as they are, other values as their JSON
+text, ``initiator_id`` only when it is a JSON integer. Reports that need a
+value's JSON *type* read it from the line's VARIANT instead.
 """
 
 from __future__ import annotations
@@ -23,8 +27,16 @@ BLANK_LINE = r"^[ \t]*\z"
 # JSON allows spaces, tabs, CR and LF before a value.
 STARTS_WITH_OBJECT = r"^[ \t\r\n]*\{"
 
-# Variant type names that schema_of_variant gives a JSON integer within BIGINT.
-_INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+# The log fields every reader declares.
+LOG_FIELDS_DDL = (
+    "event STRING, timestamp STRING, initiator_id BIGINT, device_type STRING, "
+    "channel STRING, client STRUCT<app_version: STRING, os: STRING>, locale STRING"
+)
+
+# Reader options that make from_json accept standard JSON only.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+# Field of the trailing check object; it never reaches callers.
+_CHECK = "__line_hash"
 
 # Line kinds.
 BLANK = "blank"
@@ -41,24 +53,50 @@ def is_blank(line: Column | str) -> Column:
     return _col(line).rlike(BLANK_LINE)
 
 
-def line_object(line: Column | str) -> Column:
-    """VARIANT of the line's JSON object; NULL unless the text is exactly one object."""
+def parse_checked(line: Column | str) -> Column:
+    """``[fields, check]`` parsed from the wrapped line; feed it to ``checked_fields``."""
+    text = _col(line)
+    tag = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_CHECK}":'), tag, F.lit("}]"))
+    return F.from_json(wrapped, f"ARRAY<STRUCT<{LOG_FIELDS_DDL}, {_CHECK}: BIGINT>>", STRICT_JSON)
+
+
+def checked_fields(line: Column | str, parsed: Column | None = None) -> Column:
+    """STRUCT of the declared fields when the line is exactly one JSON object; NULL otherwise.
+
+    ``parsed`` is ``parse_checked(line)``, passed in when it is already a
+    column, so that the parse runs once.
+    """
     text = _col(line)
-    tag = F.xxhash64(text)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), tag.cast("string"), F.lit("]")))
-    whole = F.try_variant_get(wrapped, "$[1]", "bigint") == tag
-    return F.when(whole & text.rlike(STARTS_WITH_OBJECT), F.try_variant_get(wrapped, "$[0]", "variant"))
+    arr = parse_checked(text) if parsed is None else parsed
+    whole = (F.size(arr) == 2) & (arr.getItem(1).getField(_CHECK) == F.xxhash64(text)) & arr.getItem(0).isNotNull()
+    return F.when(whole & text.rlike(STARTS_WITH_OBJECT), arr.getItem(0).dropFields(_CHECK))
 
 
-def line_kind(line: Column | str, obj: Column | str) -> Column:
-    """``blank``, ``malformed`` or ``object``, given the line and its ``line_object``."""
+def is_json_object(line: Column | str) -> Column:
+    """True when the line's whole text is exactly one JSON object; False otherwise, also for NULL."""
+    return F.coalesce(checked_fields(line).isNotNull(), F.lit(False))
+
+
+def line_kind(line: Column | str) -> Column:
+    """``blank``, ``malformed`` or ``object``."""
     return (
         F.when(is_blank(line), F.lit(BLANK))
-        .when(_col(obj).isNull(), F.lit(MALFORMED))
-        .otherwise(F.lit(OBJECT))
+        .when(is_json_object(line), F.lit(OBJECT))
+        .otherwise(F.lit(MALFORMED))
     )
 
 
+def log_fields(line: Column | str) -> Column:
+    """STRUCT of the declared log fields of a (valid) line."""
+    return F.from_json(_col(line), LOG_FIELDS_DDL)
+
+
+def line_variant(line: Column | str) -> Column:
+    """The line's JSON object as a VARIANT, for reports that inspect value types."""
+    return F.try_parse_json(_col(line))
+
+
 def field(obj: Column | str, key: str) -> Column:
     """The raw VARIANT under ``key``; SQL NULL when the key is absent."""
     return F.try_variant_get(_col(obj), f"$.{key}", "variant")
@@ -69,26 +107,6 @@ def field_type(obj: Column | str, key: str) -> Column:
     return F.schema_of_variant(field(obj, key))
 
 
-def text_field(obj: Column | str, key: str) -> Column:
-    """A field as text: strings as they are, numbers as their JSON text, NULL if null or absent."""
-    return F.try_variant_get(_col(obj), f"$.{key}", "string")
-
-
-def is_string_field(obj: Column | str, key: str) -> Column:
-    """True when the field is present and a JSON string."""
-    return field_type(obj, key) == "STRING"
-
-
-def integer_field(obj: Column | str, key: str) -> Column:
-    """A field as BIGINT when it is a JSON integer; NULL for text, fractions, null or absence."""
-    return F.when(field_type(obj, key).isin(*_INTEGER_TYPES), F.try_variant_get(_col(obj), f"$.{key}", "bigint"))
-
-
-def client_field(obj: Column | str, key: str = "client") -> Column:
-    """The client object's ``app_version`` and ``os``; NULL when absent or not an object."""
-    return F.try_variant_get(_col(obj), f"$.{key}", "struct<app_version string, os string>")
-
-
 def top_level_fields(obj: Column | str) -> Column:
     """MAP of the object's top-level keys to their VARIANT values."""
     return F.try_variant_get(_col(obj), "$", "map<string,variant>")

@@ -87,8 +87,8 @@ def event_type_counts(lines: DataFrame) -> DataFrame:
 
 def extra_field_inventory(lines: DataFrame) -> DataFrame:
     """Per top-level JSON key: lines carrying it, lines where it is JSON null, and whether it is expected."""
-    objs = L.object_lines(lines)
-    keys = objs.select(F.explode(J.top_level_fields(L.OBJ)).alias("field", "value"))
+    objs = lines.filter(J.is_json_object("line")).select(J.line_variant("line").alias("obj"))
+    keys = objs.select(F.explode(J.top_level_fields("obj")).alias("field", "value"))
     return keys.groupBy("field").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.is_variant_null("value")).cast("bigint").alias("null_lines"),
@@ -102,20 +102,17 @@ def timestamp_parse_failures(lines: DataFrame) -> DataFrame:
     other non-string; ``bad_text``: a string of the wrong shape or an impossible
     date.
     """
-    objs = L.object_lines(lines).filter(J.text_field(L.OBJ, "event").isin(*EVENT_NAMES))
-    ts_type = J.field_type(L.OBJ, "timestamp")
+    parsed = L.parse_events(lines, keep=("line",)).filter(F.col("time").isNull())
+    ts = J.field(J.line_variant("line"), "timestamp")
+    failed = parsed.select(ts.alias("ts"), "initiator_id")
+    ts_type = F.schema_of_variant("ts")
     reason = (
-        F.when(J.field(L.OBJ, "timestamp").isNull(), F.lit("absent"))
+        F.when(F.col("ts").isNull(), F.lit("absent"))
         .when(ts_type == "VOID", F.lit("null"))
         .when(ts_type != "STRING", F.lit("not_text"))
         .otherwise(F.lit("bad_text"))
     )
-    failed = objs.select(
-        parse_log_time(J.text_field(L.OBJ, "timestamp")).alias("time"),
-        reason.alias("reason"),
-        J.integer_field(L.OBJ, "initiator_id").alias("initiator_id"),
-    ).filter(F.col("time").isNull())
-    return counts_and_users(failed, ["reason"], "lines")
+    return counts_and_users(failed.select(reason.alias("reason"), "initiator_id"), ["reason"], "lines")
 
 
 def event_table_counts(lines: DataFrame) -> DataFrame:
@@ -137,11 +134,12 @@ def event_table_counts(lines: DataFrame) -> DataFrame:
 
 def log_file_inventory(lines: DataFrame) -> DataFrame:
     """Per landed file: its landing time and how its lines split into blank, malformed and event kinds."""
-    typed = L.with_line_object(lines).select(
+    kinds = lines.select("file_name", "landed_at", "line", J.line_kind("line").alias("kind"))
+    typed = kinds.select(
         "file_name",
         "landed_at",
-        F.col(L.KIND).alias("kind"),
-        J.text_field(L.OBJ, "event").alias("event"),
+        "kind",
+        F.when(F.col("kind") == J.OBJECT, J.log_fields("line").getField("event")).alias("event"),
     )
     kind, event = F.col("kind"), F.col("event")
     is_obj = kind == J.OBJECT
@@ -168,13 +166,18 @@ def quarantine_reasons(lines: DataFrame) -> DataFrame:
     one after trimming spaces and tabs and ignoring ASCII case). Lines the parse
     job keeps, and lines of other event names, are not quarantined.
     """
-    typed = L.with_line_object(lines)
-    kind = F.col(L.KIND)
-    event = J.text_field(L.OBJ, "event")
+    kinds = lines.select(*LOCATION, "line", J.line_kind("line").alias("kind"))
+    typed = kinds.select(
+        *LOCATION,
+        "line",
+        "kind",
+        F.when(F.col("kind") == J.OBJECT, J.field(J.line_variant("line"), "event")).alias("event_value"),
+    )
+    event = F.try_variant_get("event_value", "$", "string")
     reason = (
-        F.when(kind == J.BLANK, F.lit("blank"))
-        .when(kind == J.MALFORMED, F.lit("malformed"))
-        .when(F.coalesce(J.field_type(L.OBJ, "event"), F.lit("")) != "STRING", F.lit("no_event"))
+        F.when(F.col("kind") == J.BLANK, F.lit("blank"))
+        .when(F.col("kind") == J.MALFORMED, F.lit("malformed"))
+        .when(F.coalesce(F.schema_of_variant("event_value"), F.lit("")) != "STRING", F.lit("no_event"))
         .when(_canonical_event(event).isNotNull(), F.lit("event_variant"))
     )
     out = typed.select(*LOCATION, reason.alias("reason"), "line")

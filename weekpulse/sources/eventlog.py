@@ -5,10 +5,10 @@ column; other columns (``line_id``, ``file_name``, ``landed_at``, ...) ride
 along when asked for. Lines come either from the stored ``log_lines`` table or
 straight from the landed files with ``read_landed_files``.
 
-Parsing is one JVM-side pass per line: the strict variant parse of
-``weekpulse.functions.jsonline`` followed by cheap field lookups, all inside
-whole-stage code generation. There is no shuffle, so parsing scales with the
-number of input splits.
+Parsing stays in the JVM and inside whole-stage code generation: a strict
+validity check per line, then ``from_json`` with the declared fields, pruned by
+Catalyst to those a query reads. There is no shuffle, so parsing scales with
+the number of input splits.
 """
 
 from __future__ import annotations
@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 
 from weekpulse.functions import jsonline as J
 from weekpulse.functions.logtime import parse_log_time
-from weekpulse.schema import APP_LOADED, EVENT_NAMES, REGISTERED
+from weekpulse.schema import APP_LOADED, APP_LOADED_COLUMNS, EVENT_NAMES, REGISTERED, REGISTERED_COLUMNS, SCANNED_COLUMNS
 
 # Internal columns added while parsing.
+FIELDS = "_f"
 OBJ = "_json"
-KIND = "line_kind"
 
 
 def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,26 +45,27 @@ def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def with_line_object(lines: DataFrame) -> DataFrame:
-    """Add the parsed JSON object (``_json``, VARIANT) and ``line_kind`` to each line."""
-    return lines.withColumn(OBJ, J.line_object("line")).withColumn(KIND, J.line_kind("line", OBJ))
+def object_lines(lines: DataFrame) -> DataFrame:
+    """Lines whose text is exactly one JSON object, with the declared fields as struct ``_f``.
 
+    The fields come out of a one-element ``explode``: Catalyst pushes filters
+    through projections by inlining them, which would parse each line once
+    more per filter; a generator's output cannot be inlined, so every line is
+    parsed exactly once.
+    """
+    cols = lines.columns
+    parsed = lines.select(*cols, J.parse_checked("line").alias("_parsed"))
+    fields = J.checked_fields("line", F.col("_parsed"))
+    return parsed.select(*cols, F.explode(F.array(fields)).alias(FIELDS)).filter(F.col(FIELDS).isNotNull())
 
-def _scanned_fields(obj: Column | str = OBJ) -> list[Column]:
-    return [
-        J.text_field(obj, "event").alias("event"),
-        J.text_field(obj, "timestamp").alias("timestamp"),
-        J.integer_field(obj, "initiator_id").alias("initiator_id"),
-        J.text_field(obj, "device_type").alias("device_type"),
-        J.text_field(obj, "channel").alias("channel"),
-        J.client_field(obj).alias("client"),
-        J.text_field(obj, "locale").alias("locale"),
-    ]
 
+def variant_lines(lines: DataFrame) -> DataFrame:
+    """Lines that are exactly one JSON object, with the object as VARIANT ``_json`` and fields ``_f``."""
+    return object_lines(lines).withColumn(OBJ, J.line_variant("line"))
 
-def object_lines(lines: DataFrame) -> DataFrame:
-    """Lines whose text is exactly one JSON object, with ``_json`` attached."""
-    return with_line_object(lines).filter(F.col(KIND) == J.OBJECT)
+
+def _f(name: str) -> Column:
+    return F.col(f"{FIELDS}.{name}")
 
 
 def scan_events(lines: DataFrame, keep: Sequence[str] = ("line_id",)) -> DataFrame:
@@ -77,26 +78,26 @@ def scan_events(lines: DataFrame, keep: Sequence[str] = ("line_id",)) -> DataFra
     ``os``. Absent keys and JSON nulls give NULL. ``keep`` names line columns to
     carry in front.
     """
-    return object_lines(lines).select(*keep, *_scanned_fields())
+    return object_lines(lines).select(*keep, *[_f(c).alias(c) for c in SCANNED_COLUMNS])
 
 
 def dirty_lines(lines: DataFrame, keep: Sequence[str] = ("line_id", "file_name", "line_no")) -> DataFrame:
     """Lines that are neither blank nor exactly one JSON object, with their exact text."""
-    return with_line_object(lines).filter(F.col(KIND) == J.MALFORMED).select(*keep, "line")
+    return lines.filter(~J.is_blank("line") & ~J.is_json_object("line")).select(*keep, "line")
 
 
-def _parsed_projection(obj: Column | str = OBJ, noon_as_midnight: bool = False) -> list[Column]:
-    event = J.text_field(obj, "event")
+def _parsed_projection(noon_as_midnight: bool = False) -> list[Column]:
+    event = _f("event")
     is_reg = event == REGISTERED
-    device = J.text_field(obj, "device_type")
+    device = _f("device_type")
     return [
         event.alias("target"),
-        F.when(is_reg, F.coalesce(J.text_field(obj, "channel"), device)).alias("channel"),
-        J.client_field(obj).alias("client"),
+        F.when(is_reg, F.coalesce(_f("channel"), device)).alias("channel"),
+        _f("client").alias("client"),
         F.when(~is_reg, device).alias("device_type"),
         event.alias("event"),
-        J.integer_field(obj, "initiator_id").alias("initiator_id"),
-        parse_log_time(J.text_field(obj, "timestamp"), noon_as_midnight).alias("time"),
+        _f("initiator_id").alias("initiator_id"),
+        parse_log_time(_f("timestamp"), noon_as_midnight).alias("time"),
     ]
 
 
@@ -109,23 +110,22 @@ def parse_events(lines: DataFrame, keep: Sequence[str] = (), noon_as_midnight: b
     ``initiator_id`` NULL unless a JSON integer; such rows are kept. Repeated
     lines give repeated rows. ``keep`` names line columns to carry in front.
     """
-    objs = object_lines(lines).filter(J.text_field(OBJ, "event").isin(*EVENT_NAMES))
-    return objs.select(*keep, *_parsed_projection(noon_as_midnight=noon_as_midnight))
+    objs = object_lines(lines).filter(_f("event").isin(*EVENT_NAMES))
+    return objs.select(*keep, *_parsed_projection(noon_as_midnight))
 
 
 def registered_rows(parsed: DataFrame) -> DataFrame:
     """The ``registered`` table's columns of parsed registration rows."""
-    return parsed.filter(F.col("target") == REGISTERED).select("channel", "client", "event", "initiator_id", "time")
+    return parsed.filter(F.col("target") == REGISTERED).select(*REGISTERED_COLUMNS)
 
 
 def app_loaded_rows(parsed: DataFrame) -> DataFrame:
     """The ``app_loaded`` table's columns of parsed load rows."""
-    return parsed.filter(F.col("target") == APP_LOADED).select("client", "device_type", "event", "initiator_id", "time")
-
+    return parsed.filter(F.col("target") == APP_LOADED).select(*APP_LOADED_COLUMNS)
 
 
 def inferred_schema(objects: DataFrame) -> str:
-    """DDL of the merged type of every JSON object in ``objects``, inferred from the data.
+    """DDL of the merged type of every JSON object in ``objects`` (column ``_json``), inferred from the data.
 
     Spark merges the per-row types on the executors; only the resulting type
     string comes back. Fields whose values disagree in type become VARIANT.
@@ -144,9 +144,10 @@ def parse_with_inferred_fields(lines: DataFrame) -> DataFrame:
     field comes through with the type inferred over all lines, objects as
     structs and lists as arrays.
     """
-    objs = object_lines(lines).filter(J.text_field(OBJ, "event").isin(*EVENT_NAMES))
+    objs = variant_lines(lines).filter(_f("event").isin(*EVENT_NAMES))
     ddl = inferred_schema(objs)
     fixed = {"event", "timestamp", "initiator_id", "device_type", "channel", "client"}
     inferred = objs.select(F.try_variant_get(OBJ, "$", ddl).alias("_row"), *_parsed_projection())
     extra = [f.name for f in inferred.schema["_row"].dataType.fields if f.name not in fixed]
-    return inferred.select(*[c for c in inferred.columns if c != "_row"], *[F.col(f"_row.`{n}`").alias(n) for n in extra])
+    kept = [c for c in inferred.columns if c != "_row"]
+    return inferred.select(*kept, *[F.col(f"_row.`{n}`").alias(n) for n in extra])
