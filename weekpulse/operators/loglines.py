@@ -87,7 +87,7 @@ def event_type_counts(lines: DataFrame) -> DataFrame:
 
 def extra_field_inventory(lines: DataFrame) -> DataFrame:
     """Per top-level JSON key: lines carrying it, lines where it is JSON null, and whether it is expected."""
-    objs = lines.filter(J.is_json_object("line")).select(J.line_variant("line").alias("obj"))
+    objs = L.object_lines(lines).select(J.line_variant("line").alias("obj"))
     keys = objs.select(F.explode(J.top_level_fields("obj")).alias("field", "value"))
     return keys.groupBy("field").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -134,12 +134,8 @@ def event_table_counts(lines: DataFrame) -> DataFrame:
 
 def log_file_inventory(lines: DataFrame) -> DataFrame:
     """Per landed file: its landing time and how its lines split into blank, malformed and event kinds."""
-    kinds = lines.select("file_name", "landed_at", "line", J.line_kind("line").alias("kind"))
-    typed = kinds.select(
-        "file_name",
-        "landed_at",
-        "kind",
-        F.when(F.col("kind") == J.OBJECT, J.log_fields("line").getField("event")).alias("event"),
+    typed = L.classified_lines(lines).select(
+        "file_name", "landed_at", F.col(L.KIND).alias("kind"), F.col(f"{L.FIELDS}.event").alias("event")
     )
     kind, event = F.col("kind"), F.col("event")
     is_obj = kind == J.OBJECT
@@ -158,6 +154,10 @@ def log_file_inventory(lines: DataFrame) -> DataFrame:
     )
 
 
+# Event texts that a non-string JSON value could also have produced.
+_LITERAL_TEXT = r"^(-?[0-9].*|true|false|[\[{].*)$"
+
+
 def quarantine_reasons(lines: DataFrame) -> DataFrame:
     """Lines set aside, with the first reason that applies.
 
@@ -165,19 +165,21 @@ def quarantine_reasons(lines: DataFrame) -> DataFrame:
     event key absent or not a string); ``event_variant`` (not a known name, but
     one after trimming spaces and tabs and ignoring ASCII case). Lines the parse
     job keeps, and lines of other event names, are not quarantined.
+
+    The declared parse gives every value as text; only where that text could
+    also come from a number, boolean, object or array is the line's VARIANT
+    consulted for the value's type, so almost every line is parsed once.
     """
-    kinds = lines.select(*LOCATION, "line", J.line_kind("line").alias("kind"))
-    typed = kinds.select(
-        *LOCATION,
-        "line",
-        "kind",
-        F.when(F.col("kind") == J.OBJECT, J.field(J.line_variant("line"), "event")).alias("event_value"),
-    )
-    event = F.try_variant_get("event_value", "$", "string")
+    typed = L.classified_lines(lines)
+    kind = F.col(L.KIND)
+    event = F.col(f"{L.FIELDS}.event")
+    not_text = F.when(
+        event.rlike(_LITERAL_TEXT), F.coalesce(J.field_type(J.line_variant("line"), "event"), F.lit("")) != "STRING"
+    ).otherwise(F.lit(False))
     reason = (
-        F.when(F.col("kind") == J.BLANK, F.lit("blank"))
-        .when(F.col("kind") == J.MALFORMED, F.lit("malformed"))
-        .when(F.coalesce(F.schema_of_variant("event_value"), F.lit("")) != "STRING", F.lit("no_event"))
+        F.when(kind == J.BLANK, F.lit("blank"))
+        .when(kind == J.MALFORMED, F.lit("malformed"))
+        .when(event.isNull() | not_text, F.lit("no_event"))
         .when(_canonical_event(event).isNotNull(), F.lit("event_variant"))
     )
     out = typed.select(*LOCATION, reason.alias("reason"), "line")

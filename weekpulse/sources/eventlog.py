@@ -25,6 +25,7 @@ from weekpulse.schema import APP_LOADED, APP_LOADED_COLUMNS, EVENT_NAMES, REGIST
 # Internal columns added while parsing.
 FIELDS = "_f"
 OBJ = "_json"
+KIND = "line_kind"
 
 
 def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,18 +46,29 @@ def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def object_lines(lines: DataFrame) -> DataFrame:
-    """Lines whose text is exactly one JSON object, with the declared fields as struct ``_f``.
+def classified_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its ``line_kind`` and, for object lines, the declared fields as struct ``_f``.
 
-    The fields come out of a one-element ``explode``: Catalyst pushes filters
-    through projections by inlining them, which would parse each line once
-    more per filter; a generator's output cannot be inlined, so every line is
-    parsed exactly once.
+    Each line is parsed exactly once. The parse is a column of its own, and
+    the fields come out of a one-element ``explode``: Catalyst pushes filters
+    through projections by inlining them, which would parse a line again for
+    every filter, but a generator's output cannot be inlined.
     """
     cols = lines.columns
     parsed = lines.select(*cols, J.parse_checked("line").alias("_parsed"))
     fields = J.checked_fields("line", F.col("_parsed"))
-    return parsed.select(*cols, F.explode(F.array(fields)).alias(FIELDS)).filter(F.col(FIELDS).isNotNull())
+    out = parsed.select(*cols, F.explode(F.array(fields)).alias(FIELDS))
+    kind = (
+        F.when(J.is_blank("line"), F.lit(J.BLANK))
+        .when(F.col(FIELDS).isNotNull(), F.lit(J.OBJECT))
+        .otherwise(F.lit(J.MALFORMED))
+    )
+    return out.withColumn(KIND, kind)
+
+
+def object_lines(lines: DataFrame) -> DataFrame:
+    """Lines whose text is exactly one JSON object, with the declared fields as struct ``_f``."""
+    return classified_lines(lines).filter(F.col(KIND) == J.OBJECT)
 
 
 def variant_lines(lines: DataFrame) -> DataFrame:
@@ -83,7 +95,7 @@ def scan_events(lines: DataFrame, keep: Sequence[str] = ("line_id",)) -> DataFra
 
 def dirty_lines(lines: DataFrame, keep: Sequence[str] = ("line_id", "file_name", "line_no")) -> DataFrame:
     """Lines that are neither blank nor exactly one JSON object, with their exact text."""
-    return lines.filter(~J.is_blank("line") & ~J.is_json_object("line")).select(*keep, "line")
+    return classified_lines(lines).filter(F.col(KIND) == J.MALFORMED).select(*keep, "line")
 
 
 def _parsed_projection(noon_as_midnight: bool = False) -> list[Column]:
