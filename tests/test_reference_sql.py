@@ -73,6 +73,8 @@ CASES = {
     "csv_status_scan": (RT.csv_status_scan, RT.CSV_STATUS_SCAN_SQL),
     "incremental_log_ingest": (ingest.ingest_log_in_windows, LR.PARSED_LOG_ROWS_SQL),
     "user_first_events_upsert": (upsert.upsert_history_then_log, upsert.USER_FIRST_EVENTS_SQL),
+    "next_week_rate_trend": (R.next_week_rate_trend, R.NEXT_WEEK_RATE_TREND_SQL),
+    "collector_health": (LR.collector_health, LR.COLLECTOR_HEALTH_SQL),
 }
 
 

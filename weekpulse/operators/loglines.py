@@ -216,3 +216,32 @@ def redelivered_lines(lines: DataFrame) -> DataFrame:
         F.min("line_id").alias("first_line_id"),
     )
     return grouped.filter(F.col("copies") >= 2)
+
+
+# The collector folder of a landed file path, e.g. ``collector-03``.
+COLLECTOR_IN_PATH = r"(collector-[^/]+)/"
+
+
+def collector_health(lines: DataFrame) -> DataFrame:
+    """Per collector and landing day: files, lines, and the shares that are malformed or unusable.
+
+    ``unusable_lines`` are registration and load lines whose time or id cannot
+    be read. A collector whose malformed share jumps is the first place to
+    look when the rate moves.
+    """
+    typed = L.classified_lines(lines).select(
+        F.regexp_extract("file_name", COLLECTOR_IN_PATH, 1).alias("collector"),
+        F.to_date(F.regexp_extract("file_name", r"dt=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)).alias("landing_day"),
+        "file_name",
+        F.col(L.KIND).alias("kind"),
+        F.col(f"{L.FIELDS}.event").isin(*EVENT_NAMES).alias("is_event"),
+        (parse_log_time(F.col(f"{L.FIELDS}.timestamp")).isNull() | F.col(f"{L.FIELDS}.initiator_id").isNull()).alias(
+            "bad_value"
+        ),
+    )
+    return typed.groupBy("collector", "landing_day").agg(
+        F.count_distinct("file_name").alias("files"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("kind") == J.MALFORMED).cast("bigint").alias("malformed_lines"),
+        F.count_if(F.col("is_event") & F.col("bad_value")).cast("bigint").alias("unusable_lines"),
+    )

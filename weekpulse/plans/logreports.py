@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weekpulse import catalog
 from weekpulse.operators import loglines as LL
+from weekpulse.sources.event_tables import write_event_table
 from weekpulse.sources.eventlog import dirty_lines, scan_events
+from weekpulse.workspace import new_work_dir
 
 # Lines that are exactly one JSON object, with their typed fields.
 LOG_OBJECTS_SQL = r"""
@@ -263,9 +265,15 @@ def log_file_inventory(spark: SparkSession, root: str) -> DataFrame:
     return LL.log_file_inventory(_lines(spark, root))
 
 
-def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Lines set aside with a reason (blank, malformed, no_event, event_variant)."""
-    return LL.quarantine_reasons(_lines(spark, root))
+def quarantine_bad_lines(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Lines set aside with a reason (blank, malformed, no_event, event_variant).
+
+    They are written as a table of their own (a fresh folder under the
+    checkpoint folder unless ``path`` is given) and read back from it.
+    """
+    target = path or new_work_dir(spark, "quarantine")
+    write_event_table(LL.quarantine_reasons(_lines(spark, root)), target)
+    return spark.read.parquet(target)
 
 
 def late_arriving_lines(spark: SparkSession, root: str, max_delay: timedelta = timedelta(hours=48)) -> DataFrame:
@@ -274,3 +282,24 @@ def late_arriving_lines(spark: SparkSession, root: str, max_delay: timedelta = t
 
 def redelivered_lines(spark: SparkSession, root: str) -> DataFrame:
     return LL.redelivered_lines(_lines(spark, root))
+
+
+def collector_health(spark: SparkSession, root: str) -> DataFrame:
+    """Per collector and landing day: files, lines, malformed lines and unusable event lines."""
+    return LL.collector_health(_lines(spark, root))
+
+
+COLLECTOR_HEALTH_SQL = f"""
+WITH {LOG_OBJECTS_SQL}, k AS (
+    SELECT s.file_name,
+           regexp_extract(s.file_name, '(collector-[^/]+)/', 1) AS collector,
+           CAST(nullif(regexp_extract(s.file_name, 'dt=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1), '') AS DATE) AS landing_day,
+           regexp_full_match(s.line, '[ \t]*') AS blank, s.j IS NOT NULL AS obj,
+           t.target IS NOT NULL AND (t.time IS NULL OR t.initiator_id IS NULL) AS unusable
+    FROM src s LEFT JOIN parsed t ON t.line_id = s.line_id
+)
+SELECT collector, landing_day, count(DISTINCT file_name)::BIGINT AS files, count(*)::BIGINT AS lines,
+       count(*) FILTER (WHERE NOT blank AND NOT obj)::BIGINT AS malformed_lines,
+       count(*) FILTER (WHERE unusable)::BIGINT AS unusable_lines
+FROM k GROUP BY ALL
+"""

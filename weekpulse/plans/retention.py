@@ -6,11 +6,12 @@ returns a lazy DataFrame; nothing runs until the caller acts on it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weekpulse import catalog
 from weekpulse.functions.calendar import iso_week, utc_year, weeks_between, whole_seconds_between
+from weekpulse.functions.labels import truncated_pct
 from weekpulse.operators import retention as R
 from weekpulse.plans.logreports import LOG_OBJECTS_SQL
 from weekpulse.schema import APP_LOADED, REGISTERED
@@ -305,3 +306,36 @@ NEXT_WEEK_RATE_AS_OF_SQL = NEXT_WEEK_RATE_ALL_HISTORY_SQL_TEMPLATE.format(
     where="WHERE landed_at <= (SELECT max(landed_at) FROM log_lines)",
     as_of="(SELECT max(landed_at) FROM log_lines) AS as_of, ",
 )
+
+
+def next_week_rate_trend(spark: SparkSession, root: str, weeks: int = 4) -> DataFrame:
+    """Per registration week: its rate and the rate over it and the ``weeks - 1`` cohort weeks before.
+
+    The trailing window runs over one row per cohort week, a number bounded by
+    the calendar span rather than by the data, so it needs no partitioning.
+    """
+    cohorts = next_week_rate_by_cohort_week(spark, root)
+    day = F.datediff(F.col("cohort_week"), F.lit("1970-01-05"))
+    with_day = cohorts.withColumn("_day", day)
+    trailing = Window.orderBy("_day").rangeBetween(-(weeks - 1) * 7, 0)
+    return (
+        with_day.withColumn("trailing_registered_users", F.sum("registered_users").over(trailing))
+        .withColumn("trailing_next_week_users", F.sum("next_week_users").over(trailing))
+        .withColumn("trailing_next_week_pct", truncated_pct("trailing_next_week_users", "trailing_registered_users"))
+        .drop("_day")
+    )
+
+
+NEXT_WEEK_RATE_TREND_SQL = f"""
+WITH c AS ({NEXT_WEEK_RATE_BY_COHORT_WEEK_SQL}),
+t AS (
+    SELECT *, sum(registered_users) OVER w AS trailing_registered_users,
+              sum(next_week_users) OVER w AS trailing_next_week_users
+    FROM c WINDOW w AS (ORDER BY cohort_week RANGE BETWEEN INTERVAL 21 DAY PRECEDING AND CURRENT ROW)
+)
+SELECT cohort_week, registered_users, next_week_users, next_week_pct,
+       trailing_registered_users::BIGINT AS trailing_registered_users,
+       trailing_next_week_users::BIGINT AS trailing_next_week_users,
+       (trailing_next_week_users * 100 // trailing_registered_users)::BIGINT AS trailing_next_week_pct
+FROM t
+"""
