@@ -40,12 +40,32 @@ def _side(events: DataFrame, is_registration: bool, label: str | None) -> DataFr
     return usable(events).select(*cols)
 
 
+def tagged_events(registrations: DataFrame, app_loads: DataFrame, with_labels: bool = False) -> DataFrame:
+    """Both tables as one frame of ``(initiator_id, time, is_reg[, label])`` usable rows."""
+    reg_label = "channel" if with_labels else None
+    load_label = "device_type" if with_labels else None
+    return _side(registrations, True, reg_label).unionByName(_side(app_loads, False, load_label))
+
+
 def _first_label(is_reg: Column) -> Column:
     """Label of the earliest row of one side: the smallest non-NULL label among rows at that time."""
     pick = F.min(F.when(is_reg, F.struct(F.col("time"), F.col("label").isNull().alias("missing"), F.col("label"))))
     return pick.getField("label")
 
 
+def firsts_of(events: DataFrame, with_labels: bool = False) -> DataFrame:
+    """Per id of a tagged event frame: first registration, first and last load (and first labels)."""
+    is_reg = F.col("is_reg")
+    aggs = [
+        F.min(F.when(is_reg, F.col("time"))).alias("first_registered"),
+        F.min(F.when(~is_reg, F.col("time"))).alias("first_loaded"),
+        F.max(F.when(~is_reg, F.col("time"))).alias("last_loaded"),
+    ]
+    if with_labels:
+        aggs += [_first_label(is_reg).alias("first_channel"), _first_label(~is_reg).alias("first_device")]
+    return usable(events).groupBy("initiator_id").agg(*aggs)
+
+
 def first_events(
     registrations: DataFrame,
     app_loads: DataFrame,
@@ -60,18 +80,7 @@ def first_events(
     device type of the loads at ``first_loaded``); when rows at that time
     disagree, the smallest non-NULL value wins.
     """
-    reg_label = "channel" if with_labels else None
-    load_label = "device_type" if with_labels else None
-    events = _side(registrations, True, reg_label).unionByName(_side(app_loads, False, load_label))
-    is_reg = F.col("is_reg")
-    aggs = [
-        F.min(F.when(is_reg, F.col("time"))).alias("first_registered"),
-        F.min(F.when(~is_reg, F.col("time"))).alias("first_loaded"),
-        F.max(F.when(~is_reg, F.col("time"))).alias("last_loaded"),
-    ]
-    if with_labels:
-        aggs += [_first_label(is_reg).alias("first_channel"), _first_label(~is_reg).alias("first_device")]
-    return events.groupBy("initiator_id").agg(*aggs)
+    return firsts_of(tagged_events(registrations, app_loads, with_labels), with_labels)
 
 
 def first_pair_per_user(registrations: DataFrame, app_loads: DataFrame) -> DataFrame:
@@ -111,9 +120,12 @@ def user_next_week_status(
     with_labels: bool = False,
 ) -> DataFrame:
     """Per registered user: first registration and load, their week Mondays, and ``app_loaded_status``."""
-    users = first_events(registrations, app_loads, with_labels=with_labels).filter(
-        F.col("first_registered").isNotNull()
-    )
+    return statuses_of(firsts_of(tagged_events(registrations, app_loads, with_labels), with_labels), rule, with_labels)
+
+
+def statuses_of(firsts: DataFrame, rule: str = ADJACENT, with_labels: bool = False) -> DataFrame:
+    """``user_next_week_status`` of per-id firsts, keeping only registered ids."""
+    users = firsts.filter(F.col("first_registered").isNotNull())
     extra = ["first_channel", "first_device"] if with_labels else []
     return users.select(
         "initiator_id",
@@ -149,6 +161,11 @@ def next_week_rate(registrations: DataFrame, app_loads: DataFrame, rule: str = A
     return summarize_rate(user_next_week_status(registrations, app_loads, rule))
 
 
+def next_week_rate_of(events: DataFrame, rule: str = ADJACENT) -> DataFrame:
+    """The next-week rate of one tagged event frame (``initiator_id``, ``time``, ``is_reg``)."""
+    return summarize_rate(statuses_of(firsts_of(events), rule))
+
+
 def next_week_rate_by(statuses: DataFrame, key: Column, name: str) -> DataFrame:
     """The rate per group of users; NULL keys form their own group."""
     return with_rate_pct(statuses.groupBy(key.alias(name)).agg(*rate_columns()))

@@ -14,7 +14,7 @@ from weekpulse.functions.calendar import iso_week, utc_year, weeks_between, whol
 from weekpulse.functions.labels import truncated_pct
 from weekpulse.operators import retention as R
 from weekpulse.plans.logreports import LOG_OBJECTS_SQL
-from weekpulse.schema import APP_LOADED, REGISTERED
+from weekpulse.schema import REGISTERED
 from weekpulse.sources import eventlog as L
 
 NEXT_WEEK_RATE_SQL = """
@@ -49,17 +49,17 @@ def _tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return catalog.registrations(spark, root), catalog.app_loads(spark, root)
 
 
-def with_parsed_log(registrations: DataFrame, app_loads: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """History tables extended with the registrations and loads parsed from ``lines``.
+def with_parsed_log(registrations: DataFrame, app_loads: DataFrame, lines: DataFrame) -> DataFrame:
+    """History tables and the events parsed from ``lines``, as one tagged event frame.
 
-    Only ``initiator_id`` and ``time`` are kept, which is all the rate needs;
-    the log is parsed once per side and Catalyst prunes the other fields.
+    Only ``initiator_id``, ``time`` and the side are kept, which is all the
+    rate needs; Catalyst prunes the other fields out of the parse. The log
+    enters the plan once, so each line is parsed once for both sides.
     """
-    parsed = L.parse_events(lines).select("target", "initiator_id", "time")
-    cols = ["initiator_id", "time"]
-    regs = registrations.select(*cols).unionByName(parsed.filter(F.col("target") == REGISTERED).select(*cols))
-    loads = app_loads.select(*cols).unionByName(parsed.filter(F.col("target") == APP_LOADED).select(*cols))
-    return regs, loads
+    parsed = L.parse_events(lines).select(
+        "initiator_id", "time", (F.col("target") == REGISTERED).alias("is_reg")
+    )
+    return R.tagged_events(registrations, app_loads).unionByName(parsed)
 
 
 def next_week_rate(spark: SparkSession, root: str) -> DataFrame:
@@ -150,8 +150,7 @@ def join_side_projection(spark: SparkSession, root: str) -> DataFrame:
 
 def next_week_rate_all_history(spark: SparkSession, root: str) -> DataFrame:
     """The next-week rate over the history tables together with the parsed log."""
-    regs, loads = with_parsed_log(*_tables(spark, root), catalog.log_lines(spark, root))
-    return R.next_week_rate(regs, loads)
+    return R.next_week_rate_of(with_parsed_log(*_tables(spark, root), catalog.log_lines(spark, root)))
 
 
 def next_week_rate_as_of(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -163,8 +162,7 @@ def next_week_rate_as_of(spark: SparkSession, root: str, as_of=None) -> DataFram
     lines = catalog.log_lines(spark, root)
     cutoff = F.lit(as_of).cast("timestamp") if as_of is not None else lines.agg(F.max("landed_at")).scalar()
     landed = lines.filter(F.col("landed_at") <= cutoff)
-    regs, loads = with_parsed_log(*_tables(spark, root), landed)
-    return R.next_week_rate(regs, loads).select(cutoff.alias("as_of"), "*")
+    return R.next_week_rate_of(with_parsed_log(*_tables(spark, root), landed)).select(cutoff.alias("as_of"), "*")
 
 
 NEXT_WEEK_RATE_YEAR_WEEK_SQL = """
