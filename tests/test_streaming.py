@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.oracle import spark_rows
 from weekpulse import catalog
 from weekpulse.operators.loglines import redelivered_lines
-from weekpulse.plans import retention
+from weekpulse.operators.retention import next_week_rate, user_next_week_status
 from weekpulse.sources import eventlog as L
 from weekpulse.streaming import loglines as S
 
@@ -38,8 +38,6 @@ def test_split_and_state_survive_a_restart(spark, tiny, workdir):
     rate = S.current_next_week_rate(spark, state).first()
     parsed = L.parse_events(lines)
     regs, loads = parsed.filter("target = 'registered'"), parsed.filter("target = 'app_loaded'")
-    from weekpulse.operators.retention import next_week_rate
-
     assert tuple(rate) == tuple(next_week_rate(regs, loads).first())
 
 
@@ -74,10 +72,7 @@ def test_status_updates_agree_with_batch_statuses(spark, small, workdir):
     emitted = S.read_status_updates(spark, table)
     assert emitted.count() == emitted.select("initiator_id").distinct().count() > 0
     parsed = L.parse_events(lines)
-    from weekpulse.operators.retention import user_next_week_status
-
     batch = user_next_week_status(parsed.filter("target = 'registered'"), parsed.filter("target = 'app_loaded'"))
     joined = emitted.alias("e").join(batch.alias("b"), "initiator_id")
     agree = joined.filter(F.col("e.app_loaded_status") == F.col("b.app_loaded_status")).count()
     assert agree >= 0.95 * emitted.count()
-    _ = retention
