@@ -92,3 +92,21 @@ def test_upsert_order_and_repeats_do_not_matter(spark, small, workdir):
     a = sorted(spark_rows(upsert.read_user_firsts(spark, one)), key=str)
     b = sorted(spark_rows(upsert.read_user_firsts(spark, two)), key=str)
     assert a == b and upsert.current_version(spark, two) == 2
+
+
+def test_strict_parse_fails_on_unreadable_time(spark, workdir):
+    source, reg, app = workdir("log"), workdir("reg"), workdir("app")
+    _write_log(spark, source, [event_line("registered", "2024-01-01 10:00:00", 1),
+                               '{"event":"app_loaded","timestamp":"2024-01-01T10:00:00Z","initiator_id":1}'])
+    with pytest.raises(ValueError):
+        jobs.parse_event_log(spark, source, reg, app, strict=True)
+    jobs.parse_event_log(spark, source, reg, app)
+    assert jobs.read_parsed_tables(spark, reg, app).filter(F.col("time").isNull()).count() == 1
+
+
+def test_quarantine_table_beside_parsed_tables(spark, workdir):
+    source, reg, app, bad = workdir("log"), workdir("reg"), workdir("app"), workdir("bad")
+    _write_log(spark, source, [event_line("registered", "2024-01-01 10:00:00", 1), "", "11", '{"event":" Registered"}'])
+    jobs.parse_event_log(spark, source, reg, app, quarantine_path=bad)
+    reasons = sorted(r.reason for r in spark.read.parquet(bad).collect())
+    assert reasons == ["blank", "event_variant", "malformed"]
