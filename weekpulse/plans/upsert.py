@@ -58,9 +58,10 @@ def current_version(spark: SparkSession, table_path: str) -> int:
     return -1 if latest is None else int(latest)
 
 
-def read_user_firsts(spark: SparkSession, table_path: str) -> DataFrame:
-    """The table as of its latest committed version (empty before the first merge)."""
-    version = current_version(spark, table_path)
+def read_user_firsts(spark: SparkSession, table_path: str, version: int | None = None) -> DataFrame:
+    """The table as of a committed version, by default the latest (empty before the first merge)."""
+    if version is None:
+        version = current_version(spark, table_path)
     if version < 0:
         return spark.createDataFrame([], TABLE_SCHEMA)
     return spark.read.parquet(_version_path(table_path, version))
@@ -86,7 +87,7 @@ def merge_user_firsts(spark: SparkSession, table_path: str, events: DataFrame) -
     """Fold a batch of event rows into the table; returns the new version number."""
     version = current_version(spark, table_path)
     merged = (
-        read_user_firsts(spark, table_path)
+        read_user_firsts(spark, table_path, version)
         .unionByName(batch_firsts(events))
         .groupBy("initiator_id")
         .agg(
