@@ -63,3 +63,15 @@ def test_classifier_scores_later_cohorts(spark, small):
     cutoff = min(r.registered_week for r in rows)
     assert features.filter(features.registered_week < cutoff).count() > len(rows)
     assert auc is None or 0.0 <= auc <= 1.0
+
+
+def test_classifier_no_worse_than_base_rate_on_held_out(spark, small):
+    features = registration_features(catalog.registrations(spark, small), catalog.app_loads(spark, small))
+    scores, _ = train_and_score(features)
+    rows = scores.select("app_loaded_status", "probability").collect()
+    cutoff = scores.agg({"registered_week": "min"}).first()[0]
+    train = features.filter(features.registered_week < cutoff)
+    base = train.agg({"label": "avg"}).first()[0]
+    brier = sum((r.probability - r.app_loaded_status) ** 2 for r in rows) / len(rows)
+    baseline = sum((base - r.app_loaded_status) ** 2 for r in rows) / len(rows)
+    assert brier <= baseline + 0.01

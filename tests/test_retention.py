@@ -146,3 +146,21 @@ def test_noon_reading_keeps_the_rate(spark):
         loads = parsed.filter(F.col("target") == "app_loaded")
         rates.append(tuple(R.next_week_rate(regs, loads).first()))
     assert rates[0] == rates[1] == (9, 4, 44)
+
+
+def test_sessions_across_day_cuts(spark):
+    from weekpulse.operators.activity import load_sessions
+
+    loads = events_frame(
+        spark,
+        [(1, "2024-01-01 23:50:00"), (1, "2024-01-02 00:10:00"), (1, "2024-01-02 00:40:00"),  # one session over midnight
+         (1, "2024-01-02 01:11:00"),  # 31 minutes later: new session
+         (1, "2024-01-02 23:59:00"), (1, "2024-01-03 00:29:00"), (1, "2024-01-03 00:29:00"),  # midnight, exactly 30 min
+         (1, "2024-01-05 10:00:00"),
+         (2, "2024-01-02 00:00:00"), (2, "2024-01-02 00:00:00"), (2, None), (None, "2024-01-02 00:00:00")],
+    )
+    got = sorted((r.initiator_id, r.loads) for r in load_sessions(loads).collect())
+    assert got == [(1, 1), (1, 1), (1, 3), (1, 3), (2, 2)]
+    # the same sessions whatever the cut width
+    hourly = sorted((r.initiator_id, r.loads) for r in load_sessions(loads, split_seconds=3600).collect())
+    assert hourly == got

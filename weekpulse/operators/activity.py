@@ -185,11 +185,18 @@ def app_version_adoption(app_loads: DataFrame) -> DataFrame:
 def load_sessions(app_loads: DataFrame, gap_seconds: int = 1800, split_seconds: int = SECONDS_PER_DAY) -> DataFrame:
     """Each user's loads grouped into sessions: a gap of more than ``gap_seconds`` starts a new one.
 
-    A session-by-gap is sequential per user, so a user with a huge number of
-    loads would put them all in one task. The timeline is therefore cut at
-    fixed ``split_seconds`` boundaries first: runs of loads are found inside
-    each (user, slice) in parallel, and only those runs, a handful per slice,
-    are chained per user into sessions across the cuts.
+    A session-by-gap is sequential per user, and a single account may hold a
+    large share of all loads, so no step orders a user's whole timeline in one
+    task. The timeline is cut at fixed ``split_seconds`` boundaries:
+
+    1. Inside each (user, slice), runs of loads no more than the gap apart are
+       found with a window, in parallel across slices.
+    2. Only the first run of a slice can continue the previous slice's last
+       run. One summary row per (user, slice) records that, and a window over
+       a user's slices (one row per active slice, bounded by the calendar)
+       gives every slice its session-number offset.
+    3. Runs take offset plus index as their session number and are summed per
+       (user, session).
     """
     gap = gap_seconds * 1_000_000
     loads = usable(app_loads).select(
@@ -212,16 +219,26 @@ def load_sessions(app_loads: DataFrame, gap_seconds: int = 1800, split_seconds:
             F.count(F.lit(1)).alias("run_loads"),
         )
     )
-    per_user = Window.partitionBy("initiator_id").orderBy("run_start")
-    chained = per_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prev_end = F.lag("run_end").over(per_user)
-    new_session = F.when(
-        prev_end.isNull() | (F.unix_micros("run_start") - F.unix_micros(prev_end) > gap), F.lit(1)
+    slices = runs.groupBy("initiator_id", "_slice").agg(
+        F.min("run_start").alias("_first"), F.max("run_end").alias("_last"), F.count(F.lit(1)).alias("_runs")
+    )
+    by_slice = Window.partitionBy("initiator_id").orderBy("_slice")
+    before = by_slice.rowsBetween(Window.unboundedPreceding, -1)
+    prev_last = F.lag("_last").over(by_slice)
+    continues = F.when(
+        prev_last.isNotNull() & (F.unix_micros("_first") - F.unix_micros(prev_last) <= gap), F.lit(1)
     ).otherwise(F.lit(0))
+    offsets = (
+        slices.withColumn("_continues", continues)
+        .withColumn("_new", F.col("_runs") - F.col("_continues"))
+        .withColumn("_offset", F.coalesce(F.sum("_new").over(before), F.lit(0)))
+        .select("initiator_id", "_slice", "_continues", "_offset")
+    )
+    numbered = runs.join(offsets, ["initiator_id", "_slice"]).withColumn(
+        "_session", F.col("_offset") + F.col("_run") - F.col("_continues")
+    )
     return (
-        runs.withColumn("_new", new_session)
-        .withColumn("_session", F.sum("_new").over(chained))
-        .groupBy("initiator_id", "_session")
+        numbered.groupBy("initiator_id", "_session")
         .agg(
             F.min("run_start").alias("session_start"),
             F.max("run_end").alias("session_end"),

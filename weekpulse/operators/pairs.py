@@ -66,19 +66,19 @@ def pairs_chronological(registrations: DataFrame, app_loads: DataFrame, n: int =
     """The first ``n`` pairs by registration time, then load time (NULL first), then id, ranked from 1.
 
     Only registrations up to the n-th earliest registration time can reach
-    the first n pairs, since each registration gives at least one pair; and of a
-    user's loads only its n earliest can. Both cuts run before the join: a
-    top-n (no global sort) finds the cut-off time, and a per-user top-n on the
-    loads is limited map-side before its shuffle.
+    the first n pairs, since each registration gives at least one pair. A
+    top-n (no global sort) finds that cut-off, and only the loads of those few
+    users enter the join, which adaptive execution can then run as a
+    broadcast of the early users with no shuffle of the loads. The final top-n
+    runs per partition and merges n rows from each, so even a user with a huge
+    number of loads is never ordered in a single task.
     """
     regs = _distinct_times(registrations, "time_registered")
     cutoff = regs.orderBy("time_registered").limit(n).agg(F.max("time_registered")).scalar()
     early = regs.filter(F.col("time_registered") <= cutoff)
     early_ids = early.select("initiator_id").distinct()
     loads = _distinct_times(app_loads, "time_app_loaded").join(early_ids, "initiator_id", "left_semi")
-    per_user = Window.partitionBy("initiator_id").orderBy("time_app_loaded")
-    first_loads = loads.withColumn("_n", F.row_number().over(per_user)).filter(F.col("_n") <= n).drop("_n")
-    pairs = _join_distinct(early, first_loads)
+    pairs = _join_distinct(early, loads)
     order = [
         F.col("time_registered").asc(),
         F.col("time_app_loaded").asc_nulls_first(),
