@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import lines_frame, utc_text
-from weekpulse.functions import jsonline as J
 from weekpulse.functions.logtime import parse_log_time
 from weekpulse.sources import eventlog as L
 
@@ -39,7 +38,7 @@ KINDS = [
 
 def test_line_kinds(spark):
     df = lines_frame(spark, [t for t, _ in KINDS])
-    got = [r[0] for r in df.orderBy("line_id").select(J.line_kind("line")).collect()]
+    got = [r[0] for r in L.classified_lines(df).orderBy("line_id").select(L.KIND).collect()]
     assert got == [k for _, k in KINDS]
 
 

@@ -78,20 +78,6 @@ def is_json_object(line: Column | str) -> Column:
     return F.coalesce(checked_fields(line).isNotNull(), F.lit(False))
 
 
-def line_kind(line: Column | str) -> Column:
-    """``blank``, ``malformed`` or ``object``."""
-    return (
-        F.when(is_blank(line), F.lit(BLANK))
-        .when(is_json_object(line), F.lit(OBJECT))
-        .otherwise(F.lit(MALFORMED))
-    )
-
-
-def log_fields(line: Column | str) -> Column:
-    """STRUCT of the declared log fields of a (valid) line."""
-    return F.from_json(_col(line), LOG_FIELDS_DDL)
-
-
 def line_variant(line: Column | str) -> Column:
     """The line's JSON object as a VARIANT, for reports that inspect value types."""
     return F.try_parse_json(_col(line))
