@@ -22,7 +22,8 @@ SEEDS = [
     "[]",
     "42",
 ]
-JUNK = list('{}[]",:0123456789 \t-.eE+tfnulxa\\') + [" ", "​", "NaN", "'"]
+# Characters the corruptions insert, including a zero-width space.
+JUNK = list('{}[]",:0123456789 \t-.eE+tfnulxa\\') + [" ", "\u200b", "NaN", "'"]
 
 
 def _mutate(rng: random.Random, text: str) -> str:
