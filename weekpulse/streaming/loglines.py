@@ -296,3 +296,42 @@ def read_status_updates(spark: SparkSession, table_path: str) -> DataFrame:
         F.date_from_unix_date("load_monday").alias("first_load_week"),
         "app_loaded_status",
     )
+
+
+def main(argv: list[str] | None = None) -> int:
+    """Run one streaming job until stopped (or, with ``--available-now``, until the feed is used up)."""
+    import argparse
+
+    parser = argparse.ArgumentParser(prog="weekpulse.streaming.loglines", description=main.__doc__)
+    parser.add_argument("job", choices=["split", "first-seen", "hourly", "dedup", "status"])
+    parser.add_argument("feed", help="folder receiving Parquet files of landed log-line rows")
+    parser.add_argument("checkpoint", help="checkpoint folder on shared storage")
+    parser.add_argument("outputs", nargs="+", help="output table folder(s); split takes registered and app_loaded")
+    parser.add_argument("--files-per-trigger", type=int, default=100)
+    parser.add_argument("--available-now", action="store_true")
+    args = parser.parse_args(argv)
+
+    spark = SparkSession.builder.appName(f"weekpulse-stream-{args.job}").getOrCreate()
+    lines = landed_lines_stream(spark, args.feed, args.files_per_trigger)
+    if args.job == "split":
+        if len(args.outputs) != 2:
+            parser.error("split needs two outputs: registered and app_loaded")
+        query = start_event_split(lines, *args.outputs, args.checkpoint, args.available_now)
+    else:
+        start = {
+            "first-seen": start_first_seen_state,
+            "hourly": start_hourly_event_counts,
+            "dedup": start_dedup_lines,
+        }.get(args.job)
+        if start is None:
+            query = start_status_updates(lines, args.outputs[0], args.checkpoint, available_now=args.available_now)
+        else:
+            query = start(lines, args.outputs[0], args.checkpoint, args.available_now)
+    query.awaitTermination()
+    return 0
+
+
+if __name__ == "__main__":
+    import sys
+
+    sys.exit(main())
