@@ -76,3 +76,13 @@ def test_status_updates_agree_with_batch_statuses(spark, small, workdir):
     joined = emitted.alias("e").join(batch.alias("b"), "initiator_id")
     agree = joined.filter(F.col("e.app_loaded_status") == F.col("b.app_loaded_status")).count()
     assert agree >= 0.95 * emitted.count()
+
+
+def test_command_line_runs_a_stream_to_the_end(spark, tiny, workdir):
+    feed, ck, table = workdir("feed"), workdir("ck"), workdir("firsts")
+    lines = catalog.log_lines(spark, tiny)
+    lines.write.parquet(feed)
+    assert S.main(["first-seen", feed, ck, table, "--available-now"]) == 0
+    parsed = L.parse_events(lines)
+    batch = next_week_rate(parsed.filter("target = 'registered'"), parsed.filter("target = 'app_loaded'")).first()
+    assert tuple(S.current_next_week_rate(spark, table).first()) == tuple(batch)
