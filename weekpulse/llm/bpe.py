@@ -34,8 +34,8 @@ from weekpulse.catalog import read_table
 from weekpulse.llm.words import mix, polynomial_hashes, row_slices
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-MAX_KNOWN_WORDS = 400_000
-MAX_PIECE = 1_000_000
+MAX_KNOWN_WORDS = 300_000
+MAX_PIECE = 500_000
 NO_RANK = np.iinfo(np.int64).max
 
 _TEXT_RULES = ["NFC", "Replace", "Lowercase"]
@@ -343,7 +343,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, text: str = "text", output: st
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(tokenizer)
         for batch in batches:
-            for part in row_slices(batch, text, max_bytes=32 << 20):
+            for part in row_slices(batch, text, max_bytes=6 << 20):
                 ids = encoder.encode(part.column(text).to_pylist())
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in others), ids], [*others, output])
 
