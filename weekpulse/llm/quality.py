@@ -1,7 +1,7 @@
 """Text quality from supervised subword embeddings.
 
 Every word and every run of three and of five bytes has a learned vector, found
-by hash. A document is the average of its vectors; a softmax layer turns that into
+by hash; words that repeat the one before share a vector. A document is the average of its vectors; a softmax layer turns that into
 the probability of the good class. Training is stochastic gradient descent in
 numpy over a bounded sample of labelled documents. For scoring, vectors and output
 layer fold into one number per hash bucket, so a text costs one lookup per feature.
@@ -29,13 +29,16 @@ KEEP_FROM = 0.3
 
 _BYTES = (mix(np.arange(1001, 1257, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
 _PLACES = (mix(np.arange(2001, 2001 + max(RUNS), dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-_ALWAYS = 0
+_ALWAYS, _AGAIN = 0, 1
 
 
 def features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Arrays of (bucket per feature, bounds per text), one for words and one per run length; case matters in runs."""
     found = words(texts)
-    yield (found.hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int32), found.bounds
+    buckets = (found.hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
+    again = np.flatnonzero(found.hashes[1:] == found.hashes[:-1]) + 1
+    buckets[np.setdiff1d(again, found.bounds)] = _AGAIN
+    yield buckets, found.bounds
     data, bounds = text_buffers(texts)
     codes = _BYTES[data]
     for n in RUNS:
