@@ -387,8 +387,12 @@ def token_digests(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     )
 
 
+def tokenizer_path(folder: str) -> str:
+    """The tokenizer file in a folder; a folder without a scheme is on the local disk."""
+    return f"{folder if '://' in folder else 'file://' + os.path.abspath(folder)}/{TOKENIZER_FILE}"
+
+
 def encode_documents(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document; the tokenizer's folder defaults to TOKENIZER_DIR."""
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    tokenizer = load_tokenizer(spark, f"file://{folder}/{TOKENIZER_FILE}" if "://" not in folder else f"{folder}/{TOKENIZER_FILE}")
+    tokenizer = load_tokenizer(spark, tokenizer_path(tokenizer_dir or os.environ["TOKENIZER_DIR"]))
     return token_digests(read_table(spark, root, "documents"), tokenizer)

@@ -174,6 +174,20 @@ def taken_words(spark: SparkSession, docs: DataFrame) -> DataFrame:
     )
 
 
+def repeat_documents(spark: SparkSession, docs: DataFrame, seed: int = 1) -> DataFrame:
+    """The mix in whole documents: each row as often as the mix takes its words, on average.
+
+    A document of which 1.4 times its words are taken comes once or twice, the
+    latter with a chance of 40% that depends on its id and the seed only. Those
+    without words or not taken are left out.
+    """
+    luck = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1_000_003)) / 1_000_003.0
+    times = F.floor(F.col("taken") / F.col("size") + luck).cast("int").alias("_times")
+    chosen = taken_words(spark, docs).filter("size > 0").select("doc_id", times).filter("_times > 0")
+    copies = docs.join(chosen, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times")))
+    return copies.select(*docs.columns)
+
+
 def mix_documents(spark: SparkSession, root: str) -> DataFrame:
     """Mix all documents of a table folder."""
     return taken_words(spark, read_table(spark, root, "documents"))

@@ -171,6 +171,18 @@ def rate_texts(docs: DataFrame, lexicon: Lexicon, key: str = "doc_id") -> DataFr
     return docs.select(key, "text").mapInArrow(run, f"{key} {kind}, rate double")
 
 
+def drop_toxic(docs: DataFrame, lexicon: Lexicon, text: str = "text") -> DataFrame:
+    """The rows, with all their columns, whose whole text is less likely toxic than not."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = lexicon.automaton()
+        for batch in batches:
+            rates = (weight_rate(fold(t.as_py()), automaton) for t in batch.column(text))
+            yield batch.filter(pa.array([lexicon.slope * min(r, 2.0) ** 0.25 + lexicon.offset < 0 for r in rates], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def score(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """doc_id and the probability that the whole text is toxic; NULL counts as an empty text."""
     line = F.pow(F.least("rate", F.lit(2.0)), F.lit(0.25)) * lexicon.slope + lexicon.offset
