@@ -80,6 +80,27 @@ def test_ingest_windows_add_up_and_rerun_appends_nothing(spark, small, workdir):
     assert early < lines.select("file_name").distinct().count()
 
 
+def test_late_file_and_stopped_run_lose_nothing(spark, workdir):
+    first = lines_frame(spark, [event_line("registered", "2024-02-01 10:00:00", k) for k in (1, 2, 3)])
+    late = lines_frame(spark, [event_line("registered", "2024-02-02 10:00:00", 4)]).withColumn("file_name", F.lit("landing/late.jsonl"))
+    reg, app, ledger = workdir("reg"), workdir("app"), workdir("ledger")
+    window = datetime(2024, 5, 1), datetime(2024, 7, 1)
+    # A run that stops after writing its rows leaves no ledger entry.
+    jobs.write_parsed_tables(L.parse_events(first), f"{reg}/batch=stopped", f"{app}/batch=stopped")
+    assert ingest.ingest_window(spark, first, *window, reg, app, ledger).count() == 3
+    assert ingest.ingest_window(spark, first.union(late), *window, reg, app, ledger).count() == 1
+    users = ingest.read_committed(spark, reg, ledger).select("initiator_id").collect()
+    assert sorted(r[0] for r in users) == [1, 2, 3, 4]
+
+
+def test_carriage_return_inside_a_line_keeps_its_row(spark, workdir):
+    folder = workdir("log")
+    line = event_line("registered", "2024-02-01 10:00:00", 5).replace(", ", ",\r", 1)
+    spark.range(1).select(F.lit(line + "\r").alias("value")).write.option("lineSep", "\n").text(folder)
+    jobs.parse_event_log(spark, folder, workdir("reg"), workdir("app"))
+    assert L.parse_events(L.read_landed_files(spark, folder)).count() == 1
+
+
 def test_upsert_order_and_repeats_do_not_matter(spark, small, workdir):
     events = upsert.history_events(spark, small)
     parsed = L.parse_events(catalog.log_lines(spark, small)).select("target", "initiator_id", "time")

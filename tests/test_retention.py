@@ -1,4 +1,4 @@
-"""Next-week rate: the reference scenarios, week rules, edge cases and laws."""
+"""Next-week rate: a scenario from log to metric, week rules, edge cases and laws."""
 
 from __future__ import annotations
 
@@ -12,16 +12,15 @@ from weekpulse.plans.jobs import parse_event_log, read_parsed_tables, statistics
 from weekpulse.sources import eventlog as L
 from weekpulse.sources.status_csv import read_status_csv, write_status_csv
 
-# A made-up event log with the reference test's users: (user, registrations, loads), UTC times.
+# Made-up users: (user, registrations, loads), UTC times. 1 March 2023 is a Wednesday.
 SCENARIO = [
-    (1, ["2020-11-02 06:21:14"], ["2020-11-03 07:00:00"]),  # same week: 0
-    (2, ["2020-11-02 08:00:00"], ["2020-11-11 09:00:00", "2020-11-12 10:00:00"]),  # next week, twice: 1
-    (3, ["2020-11-03 06:00:00"], ["2020-11-17 11:00:00"]),  # two weeks later: 0
-    (4, ["2020-12-31 07:00:00"], ["2021-01-04 08:00:00"]),  # W53 to W1: 1
-    (5, ["2019-12-29 09:00:00"], ["2020-01-01 10:00:00"]),  # from a Sunday: 1
-    (11, ["2018-11-02 06:00:00"], ["2020-11-09 07:00:00"]),  # years later: 0
-    (12, ["2020-11-03 06:00:00", "2020-12-02 07:00:00"], ["2020-12-11 08:00:00", "2020-12-12 09:00:00"]),  # first wins: 0
-    (13, ["2020-12-02 10:00:00"], ["2020-11-17 11:00:00"]),  # load before registration: 0
+    (701, ["2023-03-01 09:15:40"], ["2023-03-07 18:02:11"]),  # the Tuesday after: 1
+    (702, ["2023-03-04 12:30:05"], ["2023-03-05 08:45:59"]),  # Saturday to Sunday, one week: 0
+    (703, ["2023-03-05 23:50:00"], ["2023-03-06 00:10:00"]),  # twenty minutes, but past Monday midnight: 1
+    (704, ["2023-06-14 14:00:21"], []),  # never loads: 0
+    (705, ["2023-06-14 16:20:00"], ["2023-06-13 10:00:00", "2023-06-20 10:00:00"]),  # first load is before registering: 0
+    (706, ["2022-12-28 07:33:12"], ["2023-01-08 21:09:47"]),  # over the turn of the year: 1
+    (707, ["2023-05-10 11:11:11", "2023-04-12 11:11:11"], ["2023-04-23 22:59:00"]),  # the earlier registration counts: 1
 ]
 
 
@@ -35,17 +34,17 @@ def scenario_lines(spark):
     return lines_frame(spark, texts)
 
 
-def test_reference_scenario_end_to_end(spark, workdir):
+def test_scenario_end_to_end(spark, workdir):
     source = workdir("log")
     scenario_lines(spark).select("line").write.text(source)
     reg, app = workdir("reg"), workdir("app")
     parse_event_log(spark, source, reg, app)
     parsed = read_parsed_tables(spark, reg, app)
     counts = {r.target: r["count"] for r in parsed.groupBy("target").count().collect()}
-    assert counts == {"registered": 9, "app_loaded": 10}
+    assert counts == {"registered": 8, "app_loaded": 7}
     row = statistics(spark, reg, app).first()
-    assert (row.registered_users, row.next_week_users, row.next_week_pct) == (8, 3, 37)
-    assert R.metric_line(row) == "Metric: 37%"
+    assert (row.registered_users, row.next_week_users, row.next_week_pct) == (7, 4, 57)
+    assert R.metric_line(row) == "Metric: 57%"
 
 
 def _rate(spark, regs, loads, rule=R.ADJACENT):
@@ -118,10 +117,10 @@ def test_first_label_picks_earliest_then_smallest(spark):
 
 
 def test_status_flags_scenario(spark, workdir):
-    # Made-up flags in the reference's CSV form: quoted event and time, integer status.
+    # Made-up flags: quoted event and time, integer status.
     flags = spark.createDataFrame(
-        [("'registered'", "'2020-11-02 06:21:14'", 1), ("'registered'", "'2020-11-02 06:21:14'", 0),
-         ("'app_loaded'", "'2020-11-10 06:21:14'", 1), ("'app_loaded'", None, 0)],
+        [("'app_loaded'", "'2023-02-09 17:40:03'", 0), ("registered", "'2023-04-30 00:00:00'", 1),
+         (None, "'2023-01-19 05:12:58'", 1), ("'registered'", None, None), ("'app_loaded'", "'2022-07-07 07:07:07'", 1)],
         "event STRING, time STRING, app_loaded_status INT",
     )
     path = workdir("csv")
@@ -132,7 +131,7 @@ def test_status_flags_scenario(spark, workdir):
     pct = truncated_pct
 
     counts = back.agg(F.count(F.lit(1)).alias("t"), F.count_if(F.col("app_loaded_status") == 1).alias("f"))
-    assert counts.select("t", "f", pct("f", "t")).first() == (4, 2, 50)
+    assert counts.select("t", "f", pct("f", "t")).first() == (5, 3, 60)
 
 
 def test_noon_reading_keeps_the_rate(spark):

@@ -231,7 +231,7 @@ def collector_health(lines: DataFrame) -> DataFrame:
     """
     typed = L.classified_lines(lines).select(
         F.regexp_extract("file_name", COLLECTOR_IN_PATH, 1).alias("collector"),
-        F.to_date(F.regexp_extract("file_name", r"dt=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)).alias("landing_day"),
+        F.try_to_date(F.regexp_extract("file_name", r"dt=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1), "yyyy-MM-dd").alias("landing_day"),
         "file_name",
         F.col(L.KIND).alias("kind"),
         F.col(f"{L.FIELDS}.event").isin(*EVENT_NAMES).alias("is_event"),

@@ -89,8 +89,12 @@ def train_and_score(features: DataFrame, cutoff_quantile: float = 0.8) -> tuple[
         return empty.withColumn("probability", F.lit(None).cast("double")), None
     train = features.filter(week_day < cutoff).persist(StorageLevel.MEMORY_AND_DISK)
     test = features.filter(week_day >= cutoff)
+    if not train.head(1):
+        train.unpersist()
+        unscored = test.select("initiator_id", "registered_week", F.col("label").cast("int").alias("app_loaded_status"))
+        return unscored.withColumn("probability", F.lit(None).cast("double")), None
     try:
-        fitted = _pipeline().fit(train if train.head(1) else features)
+        fitted = _pipeline().fit(train)
     finally:
         train.unpersist()
     scored = fitted.transform(test)

@@ -15,6 +15,7 @@ through ``read_committed``, which only sees batches the ledger lists.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,8 +30,9 @@ from weekpulse.workspace import new_work_dir, path_exists
 LEDGER_SCHEMA = "file_name STRING, batch STRING"
 
 
-def batch_id(since: datetime, until: datetime) -> str:
-    return f"{since:%Y%m%dT%H%M%S%f}-{until:%Y%m%dT%H%M%S%f}"
+def new_batch_id(since: datetime, until: datetime) -> str:
+    """A batch name no other run has, so a run never replaces the rows of an earlier one."""
+    return f"{since:%Y%m%dT%H%M%S%f}-{until:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:12]}"
 
 
 def ingested_files(spark: SparkSession, ledger_path: str) -> DataFrame:
@@ -57,17 +59,19 @@ def ingest_window(
 
     Returns the rows this run appended (none when every file of the window
     was already taken). Runs over consecutive windows add up to one run over
-    their union.
+    their union. A file that lands late in a window is taken by the next run over
+    that window. The rows of a run that stopped before its ledger entry do not
+    count, and the run can be repeated.
     """
     window = lines.filter((F.col("landed_at") > F.lit(since)) & (F.col("landed_at") <= F.lit(until)))
     done = ingested_files(spark, ledger_path).select("file_name")
     new_files = window.select("file_name").distinct().join(done, "file_name", "left_anti")
     if new_files.isEmpty():
         return spark.createDataFrame([], PARSED_SCHEMA)
-    batch = batch_id(since, until)
+    batch = new_batch_id(since, until)
     new_lines = window.join(new_files, "file_name", "left_semi")
     reg_path, app_path = _batch_path(registered_path, batch), _batch_path(app_loaded_path, batch)
-    write_parsed_tables(L.parse_events(new_lines), reg_path, app_path, mode="overwrite")
+    write_parsed_tables(L.parse_events(new_lines), reg_path, app_path)
     new_files.select("file_name", F.lit(batch).alias("batch")).write.mode("append").parquet(ledger_path)
     return read_parsed_tables(spark, reg_path, app_path)
 

@@ -37,6 +37,8 @@ def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     return (
         spark.read.option("recursiveFileLookup", "true")
+        # JSON allows a lone carriage return between values; only a line feed ends a line.
+        .option("lineSep", "\n")
         .text(folder)
         .select(
             F.col("_metadata.file_path").alias("file_name"),
