@@ -3,9 +3,11 @@
 A document's set is its distinct runs of five words. Documents with equal sets
 form one class from the start, so exact copies never meet each other. Classes
 that agree in a band of sketch registers share a bucket. A bucket first compares
-its members with its smallest id only. Pairs that this leaves in different
-components are compared in a second round, so no link found by the bands is
-lost, and a large group of copies costs comparisons in proportion to its size.
+its members with its smallest id only, so a large group of linked copies costs
+comparisons in proportion to its size. Pairs that this leaves in different
+components are compared in a second round, so no link found by the bands is lost.
+Where many texts are just below the wanted similarity to each other, that round
+compares them pair by pair.
 """
 
 from __future__ import annotations
