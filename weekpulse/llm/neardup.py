@@ -6,8 +6,9 @@ that agree in a band of sketch registers share a bucket. A bucket first compares
 its members with its smallest id only, so a large group of linked copies costs
 comparisons in proportion to its size. Pairs that this leaves in different
 components are compared in a second round, so no link found by the bands is lost.
-Where many texts are just below the wanted similarity to each other, that round
-compares them pair by pair.
+Many texts can be just below the wanted similarity to each other. There the second
+round compares sketches pair by pair, the likely pairs once more by finer sketches,
+and whole texts only for what is left.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 BAND = 6
 ERRORS_ALLOWED = 5.0
+FINE_REGISTERS = 2048
 
 _PLACES = mix(np.arange(101, 101 + SHINGLE_WORDS, dtype=np.uint64)) | np.uint64(1)
 
@@ -55,7 +57,7 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([*sets, np.zeros(0, np.uint64)]), np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
 
 
-def sketch_documents(docs: DataFrame) -> DataFrame:
+def sketch_documents(docs: DataFrame, registers: int = REGISTERS) -> DataFrame:
     """doc_id, n_shingles, set_key (equal for equal sets) and registers; both NULL without words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,15 +66,15 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
                 hashes, bounds = shingle_sets(part.column("text"))
                 sizes = np.diff(bounds)
                 filled = np.flatnonzero(sizes)
-                keys, registers = np.full(part.num_rows, None), np.full(part.num_rows, None)
+                keys, sketches = np.full(part.num_rows, None), np.full(part.num_rows, None)
                 if len(filled):
                     starts = bounds[:-1][filled]
                     sums = [np.add.reduceat(mix(hashes ^ np.uint64(salt)), starts) for salt in (1, 2)]
-                    rows = sketch(hashes, np.append(starts, bounds[-1]))
+                    rows = sketch(hashes, np.append(starts, bounds[-1]), registers)
                     keys[filled] = [k.tobytes() for k in np.stack(sums, axis=1)]
-                    registers[filled] = [r.tobytes() for r in rows]
+                    sketches[filled] = [r.tobytes() for r in rows]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(sizes), pa.array(keys, pa.binary()), pa.array(registers, pa.binary())],
+                    [part.column("doc_id"), pa.array(sizes), pa.array(keys, pa.binary()), pa.array(sketches, pa.binary())],
                     ["doc_id", "n_shingles", "set_key", "registers"],
                 )
 
@@ -80,18 +82,18 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
-def _likely(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+def _likely(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     """Drop the pairs whose sketches rule out the wanted similarity by five standard errors."""
     for side in ("a", "b"):
         columns = [F.col(c).alias(f"{c}_{side}") for c in ("n_shingles", "registers")]
-        pairs = pairs.join(classes.select(F.col("doc_id").alias(side), *columns), side)
+        pairs = pairs.join(sketches.select(F.col("doc_id").alias(side), *columns), side)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
             left, right = (
-                np.frombuffer(b"".join(batch.column(f"registers_{s}").to_pylist()), np.uint8).reshape(-1, REGISTERS) for s in "ab"
+                np.frombuffer(b"".join(batch.column(f"registers_{s}").to_pylist()), np.uint8).reshape(batch.num_rows, -1) for s in "ab"
             )
             sizes = [batch.column(f"n_shingles_{s}").to_numpy() for s in "ab"]
             best, error = similarity(left, right, *sizes)
@@ -157,7 +159,10 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     open_members = written(spark, placed.join(split.select("bucket"), "bucket"), "open")
     left, right = (open_members.select("bucket", F.col("doc_id").alias(s), F.col("label").alias(f"label_{s}"), F.col("first_id").alias(f"f_{s}")) for s in "ab")
     rest = left.join(right, "bucket").filter("label_a < label_b and a != f_a and b != f_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    more = written(spark, _confirmed(written(spark, _likely(rest, classes), "pairs"), docs), "links")
+    likely = written(spark, _likely(rest, classes), "pairs")
+    compared = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    fine = written(spark, sketch_documents(docs.join(compared, "doc_id"), FINE_REGISTERS), "sketches")
+    more = written(spark, _confirmed(written(spark, _likely(likely, fine), "pairs"), docs), "links")
     if not more.isEmpty():
         labels = component_labels(spark, links.union(more))
 
