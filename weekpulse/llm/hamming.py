@@ -99,9 +99,10 @@ def nearest_codes(spark: SparkSession, queries: DataFrame, codes: DataFrame, k:
             .select("query", "segment", F.col("value").bitwiseXOR(F.col("flip")).alias("value"))
         )
         differences = _differences(lengths)
+        # Spark judges the lookups by the few queries they come from and would broadcast them, hence the hint.
         # A code turns up once per search: in the first of its closest segments.
         found = (
-            lookups.join(index, ["segment", "value"])
+            lookups.hint("merge").join(index, ["segment", "value"])
             .filter(F.array_position(differences, F.array_min(differences)) == F.col("segment") + 1)
             .select("query", F.bit_count(F.col("query").bitwiseXOR(F.col("code"))).alias("distance"), "first_id", "code", "n_ids")
         )
