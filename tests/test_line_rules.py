@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import lines_frame, utc_text
-from weekpulse.functions.logtime import parse_log_time
+from weekpulse.functions.logtime import parse_log_time, parse_time
 from weekpulse.sources import eventlog as L
 
 # Made-up log lines, one of each shape.
@@ -105,3 +107,19 @@ def test_parse_keeps_rows_with_bad_values(spark):
     assert [r.device_type for r in rows] == [None, None, "desktop", None]
     assert [r.initiator_id for r in rows] == [1, 2, None, 3]
     assert rows[2].time is None and rows[3].time is None
+
+
+def test_times_in_other_patterns(spark):
+    texts = ["2031-08-17 12:45:09", "2031-17-08 12:45:09", "2031-08-17 12:45:09.5", "2031-08-17T12:45:09", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    pattern = "yyyy-MM-dd HH:mm:ss"
+    hours = (pattern, pattern.replace("HH", "hh"))
+    rows = df.select(*[F.unix_seconds(parse_time("t", p)) for p in hours]).collect()
+    expected = int(datetime(2031, 8, 17, 12, 45, 9, tzinfo=timezone.utc).timestamp())
+    assert [tuple(r) for r in rows] == [(expected, expected - 12 * 3600)] + [(None, None)] * 4
+
+
+@pytest.mark.parametrize("pattern", ["yyyy-MM-dd", "yy-MM-dd HH:mm:ss", "yyyy-MM-dd HH:hh:mm:ss", "yyyy-MM-dd HH:mm:ss'Z"])
+def test_unusable_time_patterns_are_refused(pattern):
+    with pytest.raises(ValueError, match="cannot read times"):
+        parse_time("t", pattern)

@@ -10,7 +10,7 @@ import pytest
 
 from tests.oracle import assert_same_rows, duck
 from weekpulse.plans import activity as A
-from weekpulse.plans import ingest, logreports as LR, retention as R, roundtrips as RT, upsert
+from weekpulse.plans import growth as G, housekeeping as HK, ingest, logreports as LR, retention as R, roundtrips as RT, upsert
 
 CASES = {
     "next_week_rate": (R.next_week_rate, R.NEXT_WEEK_RATE_SQL),
@@ -74,6 +74,11 @@ CASES = {
     "incremental_log_ingest": (ingest.ingest_log_in_windows, LR.PARSED_LOG_ROWS_SQL),
     "user_first_events_upsert": (upsert.upsert_history_then_log, upsert.USER_FIRST_EVENTS_SQL),
     "next_week_rate_trend": (R.next_week_rate_trend, R.NEXT_WEEK_RATE_TREND_SQL),
+    "weekly_growth_accounting": (G.weekly_growth_accounting, G.WEEKLY_GROWTH_ACCOUNTING_SQL),
+    "weekly_next_week_rate_trend": (G.weekly_next_week_rate_trend, G.WEEKLY_NEXT_WEEK_RATE_TREND_SQL),
+    "next_week_rate_by_locale": (G.next_week_rate_by_locale, G.NEXT_WEEK_RATE_BY_LOCALE_SQL),
+    "erase_monitoring_account": (HK.erase_monitoring_account, HK.ERASE_MONITORING_ACCOUNT_SQL),
+    "merge_event_history": (HK.merge_event_history, HK.MERGE_EVENT_HISTORY_SQL),
     "collector_health": (LR.collector_health, LR.COLLECTOR_HEALTH_SQL),
 }
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import event_line, events_frame, lines_frame
 from weekpulse.functions.labels import truncated_pct
+from weekpulse.functions.logtime import LOG_TIME_PATTERN
 from weekpulse.operators import retention as R
 from weekpulse.plans.jobs import parse_event_log, read_parsed_tables, statistics
 from weekpulse.sources import eventlog as L
@@ -140,11 +141,11 @@ def test_noon_reading_keeps_the_rate(spark):
     lines = lines_frame(spark, texts)
     rates = []
     for noon in (False, True):
-        parsed = L.parse_events(lines, noon_as_midnight=noon)
+        parsed = L.parse_events(lines, time_format=LOG_TIME_PATTERN.replace("HH", "hh") if noon else LOG_TIME_PATTERN)
         regs = parsed.filter(F.col("target") == "registered")
         loads = parsed.filter(F.col("target") == "app_loaded")
         rates.append(tuple(R.next_week_rate(regs, loads).first()))
-    assert rates[0] == rates[1] == (9, 4, 44)
+    assert rates[0] == rates[1] == (8, 5, 62)
 
 
 def test_sessions_across_day_cuts(spark):

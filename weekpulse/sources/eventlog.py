@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekpulse.functions import jsonline as J
-from weekpulse.functions.logtime import parse_log_time
+from weekpulse.functions.logtime import LOG_TIME_PATTERN, parse_time
 from weekpulse.schema import APP_LOADED, APP_LOADED_COLUMNS, EVENT_NAMES, REGISTERED, REGISTERED_COLUMNS, SCANNED_COLUMNS
 
 # Internal columns added while parsing.
@@ -100,7 +100,7 @@ def dirty_lines(lines: DataFrame, keep: Sequence[str] = ("line_id", "file_name",
     return classified_lines(lines).filter(F.col(KIND) == J.MALFORMED).select(*keep, "line")
 
 
-def _parsed_projection(noon_as_midnight: bool = False) -> list[Column]:
+def _parsed_projection(time_format: str = LOG_TIME_PATTERN) -> list[Column]:
     event = _f("event")
     is_reg = event == REGISTERED
     device = _f("device_type")
@@ -111,21 +111,21 @@ def _parsed_projection(noon_as_midnight: bool = False) -> list[Column]:
         F.when(~is_reg, device).alias("device_type"),
         event.alias("event"),
         _f("initiator_id").alias("initiator_id"),
-        parse_log_time(_f("timestamp"), noon_as_midnight).alias("time"),
+        parse_time(_f("timestamp"), time_format).alias("time"),
     ]
 
 
-def parse_events(lines: DataFrame, keep: Sequence[str] = (), noon_as_midnight: bool = False) -> DataFrame:
+def parse_events(lines: DataFrame, keep: Sequence[str] = (), time_format: str = LOG_TIME_PATTERN) -> DataFrame:
     """The parse job's event rows: one per line whose event is exactly ``registered`` or ``app_loaded``.
 
     ``target`` names the event. Registrations take ``channel`` from the line's
     channel, or else its device type; loads keep ``device_type`` as sent.
-    ``time`` is the normalised event time (NULL where unreadable) and
+    ``time`` is the event time read by ``time_format`` (NULL where unreadable) and
     ``initiator_id`` NULL unless a JSON integer; such rows are kept. Repeated
     lines give repeated rows. ``keep`` names line columns to carry in front.
     """
     objs = object_lines(lines).filter(_f("event").isin(*EVENT_NAMES))
-    return objs.select(*keep, *_parsed_projection(noon_as_midnight))
+    return objs.select(*keep, *_parsed_projection(time_format))
 
 
 def registered_rows(parsed: DataFrame) -> DataFrame:
