@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import math
 import os
 import random
@@ -212,3 +213,28 @@ def test_tool_calls(spark):
     b = next(r.json for r in out if r.call_id == "b")
     assert b == '{"result":"2","role":"assistant","tool_call":{"arguments":{"x":{"$result":"a"},"y":2},"id":"b","name":"add"}}'
     assert sorted(r.json for r in out if r.depth == -1) == ['{"content":"hi","role":"user"}', '{"content":null,"role":null}']
+
+
+def test_tool_calls_that_use_an_identifier_again(spark):
+    # Made-up chat that starts its identifiers anew in each turn; turn 3 has two calls of one identifier, turn 5 no result.
+    calls = [(1, 1, "c0", "t", "1"), (1, 1, "c0", "t", "1"), (1, 3, "c0", "t", "2"), (1, 3, "c0", "t", "3"), (1, 5, "c0", "t", "4")]
+    calls += [(1, 7, "c0", "t", '{"$result":"c0"}'), (1, 7, "c1", "t", '{"$result":"c0"}')]
+    results = [(1, 2, "c0", "same"), (1, 2, "c0", "same"), (1, 4, "c0", "p"), (1, 4, "c0", "q"), (1, 4, "c0", "r"), (1, 8, "c0", "same")]
+    tables = [
+        spark.createDataFrame([], "conv_id long, turn long, role string, text string"),
+        spark.createDataFrame(calls, "conv_id long, turn long, call_id string, tool string, arguments string"),
+        spark.createDataFrame(results, "conv_id long, turn long, call_id string, result string"),
+        spark.createDataFrame([("t", "{}")], "tool string, schema string"),
+    ]
+    got = []
+    for r in toolchat.format_chats(spark, *tables).collect():
+        record = json.loads(r.json)
+        got.append((r.turn, r.depth, r.call_id, r.status, str(record["tool_call"].get("arguments")), record["result"]))
+    assert sorted(got, key=str) == [
+        (1, 0, "c0", "ok", "1", "same"), (3, 0, "c0", "ok", "2", "p"), (3, 0, "c0", "ok", "3", "q"), (4, 0, "c0", "no_call", "None", "r"),
+        (5, 0, "c0", "no_result", "4", None), (7, 1, "c0", "ok", "{'$result': 'c0'}", "same"), (7, 2, "c1", "no_result", "{'$result': 'c0'}", None),
+    ]
+    # Results without turns go to the calls in order.
+    untimed = spark.createDataFrame([(1, "c0", x) for x in "abcde"], "conv_id long, call_id string, result string")
+    out = toolchat.format_chats(spark, *tables[:2], untimed, tables[3]).filter("call_id = 'c0'").collect()
+    assert [json.loads(r.json)["result"] for r in sorted(out, key=lambda r: (r.turn, r.json.split("arguments")[1]))] == list("abcde")

@@ -1,6 +1,8 @@
 """Chat records with tool calls: link calls to results, order, validate and serialise them.
 
-Calls and results meet in a join on the call's identifier. An argument may use an
+Calls and results meet in a join on the call's identifier. Chats may use an identifier
+again in later turns, so calls of one identifier are numbered, and a result or a mention
+of the identifier means its latest call up to then. An argument may use an
 earlier result as ``{"$result": "<call id>"}``; such calls come after the ones they
 need. Arguments are checked against the tool's JSON schema. Each message and each
 call becomes one line of canonical JSON: sorted keys, no spaces, whole numbers
@@ -14,12 +16,14 @@ from collections.abc import Iterator
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weekpulse.llm.stages import written
 
 _NEEDS = r'"\$result"\s*:\s*"([^"]*)"'
+_ID = ["conv_id", "call_id"]
+_CALL = [*_ID, "nth"]
 _KINDS: dict[str, tuple[type, ...]] = {
     "object": (dict,), "array": (list,), "string": (str,), "boolean": (bool,), "null": (type(None),),
     "number": (int, float), "integer": (int,),
@@ -68,22 +72,73 @@ def schema_errors(value: Any, schema: dict, path: str = "$") -> list[str]:
     return errors
 
 
+def number_calls(calls: DataFrame) -> DataFrame:
+    """The distinct calls that have an identifier; ``nth`` counts those of one identifier in order of turn."""
+    by_turn = Window.partitionBy(*_ID).orderBy("turn")
+    distinct = calls.filter("call_id is not null").select(*_ID, "turn", "tool", "arguments").distinct()
+    return distinct.withColumn("nth", F.row_number().over(Window.partitionBy(*_ID).orderBy("turn", "tool", "arguments"))).withColumn(
+        "first", F.rank().over(by_turn)
+    )
+
+
+def latest_calls(mentions: DataFrame, calls: DataFrame) -> DataFrame:
+    """Add to mentions of a call_id the numbers ``first`` to ``last`` of its calls in the latest turn that has any.
+
+    Turns after the mention's do not count, nor does its own turn if ``before`` is
+    true. Both numbers are NULL if no turn is left.
+    """
+    marks = calls.select(*_ID, "turn", F.lit(1).alias("_order"), F.struct("first", F.col("nth").alias("last")).alias("_calls"))
+    placed = mentions.withColumn("_order", F.when(F.col("before"), 0).otherwise(2))
+    so_far = Window.partitionBy(*_ID).orderBy("turn", "_order", "_calls").rowsBetween(Window.unboundedPreceding, 0)
+    seen = placed.unionByName(marks, allowMissingColumns=True).withColumn("_seen", F.last("_calls", ignorenulls=True).over(so_far))
+    return seen.filter("_order != 1").select(*mentions.columns, "_seen.first", "_seen.last")
+
+
+def number_results(results: DataFrame, calls: DataFrame) -> DataFrame:
+    """The distinct results, with the number ``nth`` of the call that each answers; NULL if no call is left for it.
+
+    Results answer the calls of the latest turn up to theirs, one each in order.
+    Those without such a turn are dealt to the calls of their identifier from the first on.
+    """
+    results = results if "turn" in results.columns else results.withColumn("turn", F.lit(None).cast("long"))
+    distinct = results.select(*_ID, "turn", "result").distinct().withColumn("before", F.lit(False))
+    in_order = Window.partitionBy(*_ID, "first").orderBy("turn", "result")
+    # A result with a turn goes before one without, if both would answer the same call.
+    rivals = Window.partitionBy(*_CALL).orderBy(F.col("last").isNull(), "turn", "result")
+    return (
+        latest_calls(distinct, calls)
+        .withColumn("nth", F.coalesce("first", F.lit(1)) + F.row_number().over(in_order) - 1)
+        .withColumn("nth", F.when(F.col("last").isNull() | (F.col("nth") <= F.col("last")), F.col("nth")))
+        .withColumn("nth", F.when(F.row_number().over(rivals) == 1, F.col("nth")))
+        .select(*_CALL, F.col("turn").alias("result_turn"), "result", F.lit(True).alias("answered"))
+    )
+
+
 def call_depths(spark: SparkSession, calls: DataFrame) -> DataFrame:
-    """conv_id, call_id and depth: 0 for a call that needs no other, else one more than the deepest it needs.
+    """conv_id, call_id, nth and depth: 0 for a call that needs no other, else one more than the deepest it needs.
 
-    References to calls that do not exist are ignored. Calls in a circle, or
-    behind one, get no row.
+    ``calls`` are numbered. A reference means the latest call of its identifier up
+    to then, or the first one if all come later. References to calls that do not
+    exist are ignored. Calls in a circle, or behind one, get no row.
     """
-    key = ["conv_id", "call_id"]
-    ids = calls.select(*key).distinct()
-    needs = calls.select(*key, F.explode(F.regexp_extract_all("arguments", F.lit(_NEEDS), 1)).alias("needed")).distinct()
-    needs = written(spark, needs.join(ids.withColumnRenamed("call_id", "needed"), ["conv_id", "needed"], "left_semi"), "needs")
+    key, need = _CALL, ["conv_id", "needed", "needed_nth"]
+    ids = calls.select(*key)
+    named = calls.select(*key, "turn", F.explode(F.regexp_extract_all("arguments", F.lit(_NEEDS), 1)).alias("needed")).distinct()
+    mentions = named.select(
+        "conv_id", F.col("needed").alias("call_id"), "turn", (F.col("needed") == F.col("call_id")).alias("before"),
+        F.col("call_id").alias("caller"), F.col("nth").alias("caller_nth"),
+    )
+    needs = latest_calls(mentions, calls).select(
+        "conv_id", F.col("caller").alias("call_id"), F.col("caller_nth").alias("nth"),
+        F.col("call_id").alias("needed"), F.coalesce("last", F.lit(1)).alias("needed_nth"),
+    )
+    needs = written(spark, needs.join(ids.toDF(*need), need, "left_semi"), "needs")
     settled = written(spark, ids.join(needs, key, "left_anti").withColumn("depth", F.lit(0)), "depths")
     parts, depth = [settled], 0
     while not needs.isEmpty():
         # Needs met in the last round fall away; a call whose needs are all met has the next depth.
-        last = parts[-1].select("conv_id", F.col("call_id").alias("needed"))
-        left = written(spark, needs.join(last, ["conv_id", "needed"], "left_anti"), "needs")
+        last = parts[-1].select(*key).toDF(*need)
+        left = written(spark, needs.join(last, need, "left_anti"), "needs")
         depth += 1
         ready = written(spark, needs.select(*key).distinct().join(left, key, "left_anti").withColumn("depth", F.lit(depth)), "depths")
         if ready.isEmpty():
@@ -100,23 +155,29 @@ def format_chats(spark: SparkSession, messages: DataFrame, calls: DataFrame, res
     """One row per message and per call: conv_id, turn, depth, call_id, status and json.
 
     ``messages`` has conv_id, turn, role, text; ``calls`` conv_id, turn, call_id,
-    tool, arguments (JSON); ``results`` conv_id, call_id, result; ``tools`` tool
-    and schema (JSON). Rows in order of turn, depth (a message has -1) and call_id
-    form the conversation. Status of a call is ``ok``, ``no_result``, ``bad_json``,
-    ``unknown_tool``, ``invalid`` or ``circular``; of a message ``ok``. Of repeated
-    ids the smallest call and result count. NULL texts and ids are written as null;
-    calls without an identifier have no result. Other columns are not used.
+    tool, arguments (JSON); ``results`` conv_id, call_id, result and, where chats use
+    identifiers again, turn; ``tools`` tool and schema (JSON). Rows in order of turn,
+    depth (a message has -1) and call_id form the conversation. Status of a call is
+    ``ok``, ``no_result``, ``bad_json``, ``unknown_tool``, ``invalid`` or ``circular``;
+    of a message ``ok``. A result that no call is left for has a row of its own with
+    status ``no_call``. Equal rows of calls with an identifier, and of results, count
+    once. NULL texts and ids are written as null; calls without an identifier have no
+    result. Other columns are not used.
     """
-    key = ["conv_id", "call_id"]
-    call = F.min(F.struct("turn", "tool", "arguments")).alias("call")
-    single = written(spark, calls.filter("call_id is not null").groupBy(*key).agg(call).select(*key, "call.*"), "calls")
-    single = single.join(call_depths(spark, single), key, "left")
-    nameless = calls.filter("call_id is null").select(*key, "turn", "tool", "arguments", F.lit(0).alias("depth"))
-    answers = results.groupBy(*key).agg(F.min("result").alias("result"), F.lit(True).alias("answered"))
-    linked = single.unionByName(nameless).join(answers, key, "left").join(tools.groupBy("tool").agg(F.min("schema").alias("schema")), "tool", "left")
-    columns = ["conv_id", "turn", "depth", "call_id", "role", "text", "tool", "arguments", "answered", "result", "schema"]
-    said = messages.select("conv_id", "turn", F.lit(-1).alias("depth"), "role", "text")
-    rows = linked.unionByName(said, allowMissingColumns=True).withColumn("is_call", F.coalesce(F.col("depth") >= 0, F.lit(True)))
+    numbered = written(spark, number_calls(calls), "calls")
+    single = numbered.join(call_depths(spark, numbered), _CALL, "left").withColumn("kind", F.lit("call"))
+    linked = single.join(number_results(results, numbered), _CALL, "full_outer")
+    stray = F.col("kind").isNull()
+    linked = linked.select(
+        *_ID, F.when(stray, F.col("result_turn")).otherwise(F.col("turn")).alias("turn"), F.when(stray, 0).otherwise(F.col("depth")).alias("depth"),
+        F.coalesce("kind", F.lit("result")).alias("kind"), "tool", "arguments", "answered", "result",
+    )
+    nameless = calls.filter("call_id is null").select(*_ID, "turn", "tool", "arguments", F.lit(0).alias("depth"), F.lit("call").alias("kind"))
+    schemas = tools.groupBy("tool").agg(F.min("schema").alias("schema"))
+    called = linked.unionByName(nameless, allowMissingColumns=True).join(schemas, "tool", "left")
+    said = messages.select("conv_id", "turn", F.lit(-1).alias("depth"), F.lit("message").alias("kind"), "role", "text")
+    rows = called.unionByName(said, allowMissingColumns=True)
+    columns = ["conv_id", "turn", "depth", "call_id", "kind", "role", "text", "tool", "arguments", "answered", "result", "schema"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,13 +186,15 @@ def format_chats(spark: SparkSession, messages: DataFrame, calls: DataFrame, res
             kept = ["conv_id", "turn", "depth", "call_id"]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *added], [*kept, "status", "json"])
 
-    return rows.select(*columns, "is_call").mapInArrow(run, "conv_id long, turn long, depth int, call_id string, status string, json string")
+    return rows.select(*columns).mapInArrow(run, "conv_id long, turn long, depth int, call_id string, status string, json string")
 
 
 def _serialised(row: dict) -> tuple[str, str]:
-    """Status and canonical JSON of a message or call."""
-    if not row["is_call"]:
+    """Status and canonical JSON of a message, a call or a result without a call."""
+    if row["kind"] == "message":
         return "ok", canonical({"role": row["role"], "content": row["text"]})
+    if row["kind"] == "result":
+        return "no_call", canonical({"role": "tool", "tool_call": {"id": row["call_id"]}, "result": row["result"]})
     record = {"role": "assistant", "tool_call": {"id": row["call_id"], "name": row["tool"]}, "result": row["result"]}
     try:
         arguments = json.loads(row["arguments"] or "")
