@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from weekpulse.llm import bpe, exactdup, hamming, hmm, htmltext, mixing, neardup, quality, toolchat, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, label string"
@@ -238,3 +239,14 @@ def test_tool_calls_that_use_an_identifier_again(spark):
     untimed = spark.createDataFrame([(1, "c0", x) for x in "abcde"], "conv_id long, call_id string, result string")
     out = toolchat.format_chats(spark, *tables[:2], untimed, tables[3]).filter("call_id = 'c0'").collect()
     assert [json.loads(r.json)["result"] for r in sorted(out, key=lambda r: (r.turn, r.json.split("arguments")[1]))] == list("abcde")
+
+
+def test_pipeline_stages_with_repeated_rows(spark):
+    # Made-up documents: 1 was delivered four times and has a second text, 2 and 3 are equal.
+    rows = [(1, "a b c", "s")] * 4 + [(1, "other text", "s"), (2, "x y", "s"), (3, "x y", "s"), (4, None, "s")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    kept = corpus_pipeline.drop_exact_copies(spark, docs, "")
+    assert sorted(kept.collect(), key=str) == [(1, "a b c", "s"), (1, "other text", "s"), (3, "x y", "s"), (4, None, "s")]
+    # A single source gives exactly its own words, so each row comes as often as it is there.
+    assert sorted(map(str, corpus_pipeline.mix_sources(spark, docs, "").collect())) == sorted(map(str, docs.filter("text is not null").collect()))
+    assert all(r.taken == r["size"] for r in mixing.taken_words(spark, docs).collect())

@@ -168,6 +168,24 @@ def exact_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     )
 
 
+def drop_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with one row of each group of equal texts: that of the largest doc_id.
+
+    If that row is itself repeated, one stays, by the smallest values of the other
+    columns. Different texts of one doc_id count as different documents.
+    """
+    key = ["doc_id", "text_sha256"]
+    found = exact_duplicates(spark, docs).filter("group_size > 1")
+    copies = written(spark, found.groupBy(*key, "kept").agg(F.count("*").alias("copies")), "copies")
+    hashed = docs.withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
+    out = hashed.join(copies.filter("not kept or copies > 1"), key, "left_anti").select(*docs.columns)
+    repeated = copies.filter("kept and copies > 1")
+    if repeated.isEmpty():
+        return out
+    single = hashed.join(repeated, key, "left_semi").groupBy(*key).agg(F.min(F.struct(*docs.columns)).alias("row"))
+    return out.union(single.select("row.*"))
+
+
 def dedupe_documents(spark: SparkSession, root: str) -> DataFrame:
     """Find the exact duplicates among all documents of a table folder."""
     return exact_duplicates(spark, read_table(spark, root, "documents"))

@@ -28,9 +28,13 @@ _STEPS = (104_395_301, 122_949_823)
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
-    """doc_id, source and the number of words; a NULL text has none."""
+    """row, doc_id, source and the number of words; a NULL text has none.
+
+    ``row`` tells rows with the same doc_id apart. It is only valid within one
+    evaluation, so write the result before using it more than once.
+    """
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD_PATTERN)).cast("long")
-    return docs.select("doc_id", "source", size.alias("size"))
+    return docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", size.alias("size"))
 
 
 def source_targets(sizes: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFrame:
@@ -75,26 +79,27 @@ def document_spans(sizes: DataFrame, sources: DataFrame, groups: int) -> DataFra
     grouped = (
         sizes.filter("size > 0")
         .join(numbers, F.col("source").eqNullSafe(F.col("_source")))
-        .select("doc_id", "size", "source_no", F.pmod(F.xxhash64("doc_id"), F.lit(groups)).alias("group"))
+        .select("row", "doc_id", "size", "source_no", F.pmod(F.xxhash64("doc_id"), F.lit(groups)).alias("group"))
     )
     totals = grouped.groupBy("source_no", "group").agg(F.sum("size").alias("group_size"))
     earlier = Window.partitionBy("source_no").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.select("source_no", "group", F.coalesce(F.sum("group_size").over(earlier), F.lit(0)).alias("group_start"))
-    within = Window.partitionBy("source_no", "group").orderBy("doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy("source_no", "group").orderBy("doc_id", "size", "row").rowsBetween(Window.unboundedPreceding, 0)
     return (
         grouped.withColumn("end", F.sum("size").over(within))
         .join(starts, ["source_no", "group"])
-        .select("doc_id", "source_no", (F.col("group_start") + F.col("end") - F.col("size")).alias("start"), "size")
+        .select("row", "doc_id", "source_no", (F.col("group_start") + F.col("end") - F.col("size")).alias("start"), "size")
     )
 
 
 def document_blocks(spans: DataFrame, block_words: int) -> DataFrame:
-    """Cut documents at block borders: source_no, block, doc_id, and the words from ``begin`` to ``end`` of the block."""
+    """Cut documents at block borders: source_no, block, row, doc_id, and the words from ``begin`` to ``end`` of the block."""
     block = F.explode(F.sequence(F.expr(f"start div {block_words}"), F.expr(f"(start + size - 1) div {block_words}")))
     offset = F.col("block") * block_words
     return spans.withColumn("block", block).select(
         "source_no",
         "block",
+        "row",
         "doc_id",
         F.greatest(F.lit(0), F.col("start") - offset).alias("begin"),
         F.least(F.lit(block_words), F.col("start") + F.col("size") - offset).alias("end"),
@@ -144,9 +149,9 @@ def mix(
     A row of ``mixture`` says that ``words`` words of ``doc_id``, from its word
     ``doc_word`` on, stand in an output ``shard`` at ``slot`` of ``source_no``.
     ``sizes`` has each document's source and words, ``sources`` each source's
-    size and target. Columns other than doc_id, source and text are not used.
+    size and target. ``row`` links ``mixture`` to ``sizes`` where doc_ids repeat. Columns other than doc_id, source and text are not used.
     Documents without words take no part; without documents all three are empty.
-    The same input and seed give the same mixture.
+    The same input and seed give the same mixture, apart from ``row``.
     """
     sizes = written(spark, document_sizes(docs), "sizes")
     sources = written(spark, source_targets(sizes).coalesce(1), "sources")
@@ -157,20 +162,24 @@ def mix(
         blocks.join(draw_slots(sources, block_words, shards, seed), ["source_no", "block"])
         .withColumn("words", taken)
         .filter("words > 0")
-        .select("shard", "source_no", "slot", "begin", "doc_id", "doc_word", "words")
+        .select("shard", "source_no", "slot", "begin", "row", "doc_id", "doc_word", "words")
     )
     return mixture, sizes, sources
 
 
 def taken_words(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Per document: its size, its source's size and target, and the words that the mix takes, repeats counted."""
+    return _taken(spark, docs).drop("source")
+
+
+def _taken(spark: SparkSession, docs: DataFrame) -> DataFrame:
     mixture, sizes, sources = mix(spark, docs)
-    taken = mixture.groupBy("doc_id").agg(F.sum("words").alias("taken"))
+    taken = mixture.groupBy("row").agg(F.sum("words").alias("taken"))
     named = sources.select(F.col("source").alias("_source"), "source_size", "target")
     return (
         sizes.join(named, F.col("source").eqNullSafe(F.col("_source")))
-        .join(taken, "doc_id", "left")
-        .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+        .join(taken, "row", "left")
+        .select("doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
     )
 
 
@@ -179,12 +188,15 @@ def repeat_documents(spark: SparkSession, docs: DataFrame, seed: int = 1) -> Dat
 
     A document of which 1.4 times its words are taken comes once or twice, the
     latter with a chance of 40% that depends on its id and the seed only. Those
-    without words or not taken are left out.
+    without words or not taken are left out. Rows of one doc_id and source share
+    one rate, that of all their words together.
     """
     luck = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1_000_003)) / 1_000_003.0
     times = F.floor(F.col("taken") / F.col("size") + luck).cast("int").alias("_times")
-    chosen = taken_words(spark, docs).filter("size > 0").select("doc_id", times).filter("_times > 0")
-    copies = docs.join(chosen, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times")))
+    together = _taken(spark, docs).filter("size > 0").groupBy("doc_id", "source").agg(F.sum("taken").alias("taken"), F.sum("size").alias("size"))
+    chosen = together.select(F.col("doc_id").alias("_doc_id"), F.col("source").alias("_source"), times).filter("_times > 0")
+    same = (F.col("doc_id") == F.col("_doc_id")) & F.col("source").eqNullSafe(F.col("_source"))
+    copies = docs.filter(F.col("text").rlike(WORD_PATTERN)).join(chosen, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times")))
     return copies.select(*docs.columns)
 
 
