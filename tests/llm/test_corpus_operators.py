@@ -250,3 +250,11 @@ def test_pipeline_stages_with_repeated_rows(spark):
     # A single source gives exactly its own words, so each row comes as often as it is there.
     assert sorted(map(str, corpus_pipeline.mix_sources(spark, docs, "").collect())) == sorted(map(str, docs.filter("text is not null").collect()))
     assert all(r.taken == r["size"] for r in mixing.taken_words(spark, docs).collect())
+
+
+def test_page_text_after_scripts():
+    # Made-up pages with comparisons, strings and comment marks in scripts.
+    loop = "<script>for(i=0;i<n;i++)a();</script>"
+    for before in (loop, "<SCRIPT>x='<!--'</SCRIPT >", f"<svg>{loop}<text>no</text></svg>", "<style>a<b</style>", "<script>'</scripts>'</script>"):
+        assert [b.text for b in htmltext.leaf_blocks(f"<h1>Top</h1>{before}<p>Text</p>{loop}<p>End")] == ["Top", "Text", "End"]
+    assert [b.text for b in htmltext.leaf_blocks("<p>Text</p><script>i<n")] == ["Text"]

@@ -36,6 +36,10 @@ _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 #: Tags whose content is never page text.
 HIDDEN = {"script", "style", "noscript", "template", "svg", "math", "iframe", "textarea", "select", "title", "object", "canvas", "video", "audio"}
+#: Those whose content is no markup, so that only their own closing tag ends them, and that tag with the groups of _MARKUP.
+_CLOSING = {
+    tag: re.compile(rf"<(/)({tag})(?=[\s/>])([^>]*)>", re.I) for tag in ("script", "style", "noscript", "iframe", "textarea", "title")
+}
 #: Tags that run on within a line of text.
 INLINE = set(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
@@ -85,6 +89,16 @@ def _kind(tag: str, attributes: str) -> tuple[bool, bool]:
     return around, article and not around
 
 
+def _markup(page: str) -> Iterator[re.Match]:
+    """Tags and other markup in page order; a ``<`` in a script or the like is none."""
+    match = _MARKUP.search(page)
+    while match:
+        yield match
+        tag = (match[2] or "").lower()
+        plain = tag in _CLOSING and not match[1] and not match[3].endswith("/")
+        match = (_CLOSING[tag] if plain else _MARKUP).search(page, match.end())
+
+
 def leaf_blocks(page: str | None) -> list[Block]:
     """The blocks of a page in order; broken markup is read as far as it goes, unclosed tags end with their parent."""
     page = page or ""
@@ -102,7 +116,7 @@ def leaf_blocks(page: str | None) -> list[Block]:
         held.clear()
         linked = 0
 
-    for match in _MARKUP.finditer(page):
+    for match in _markup(page):
         if not hidden and match.start() > at:
             piece = page[at : match.start()]
             held.append(piece)
