@@ -258,3 +258,10 @@ def test_page_text_after_scripts():
     for before in (loop, "<SCRIPT>x='<!--'</SCRIPT >", f"<svg>{loop}<text>no</text></svg>", "<style>a<b</style>", "<script>'</scripts>'</script>"):
         assert [b.text for b in htmltext.leaf_blocks(f"<h1>Top</h1>{before}<p>Text</p>{loop}<p>End")] == ["Top", "Text", "End"]
     assert [b.text for b in htmltext.leaf_blocks("<p>Text</p><script>i<n")] == ["Text"]
+
+
+def test_page_text_with_formulas():
+    # Made-up sentence with a formula, its source as an annotation, and a matrix row.
+    formula = "<math><semantics><mrow><mi>a</mi><mo>=</mo><mn>2</mn></mrow><annotation encoding=x>a=2 again</annotation></semantics></math>"
+    row = "<math><mtable><mtr><mtd><mn>1</mn></mtd><mtd><mn>2</mn></mtd></mtr></mtable></math>"
+    assert [b.text for b in htmltext.leaf_blocks(f"<p>If {formula}, then {row} follows.</p>")] == ["If a=2, then 1 2 follows."]

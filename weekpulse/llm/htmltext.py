@@ -34,16 +34,24 @@ _MARKUP = re.compile(
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
-#: Tags whose content is never page text.
-HIDDEN = {"script", "style", "noscript", "template", "svg", "math", "iframe", "textarea", "select", "title", "object", "canvas", "video", "audio"}
+#: Tags whose content is never page text; annotations repeat a formula in another notation.
+HIDDEN = {
+    "script", "style", "noscript", "template", "svg", "iframe", "textarea", "select", "title", "object", "canvas", "video", "audio",
+    "annotation", "annotation-xml",
+}
 #: Those whose content is no markup, so that only their own closing tag ends them, and that tag with the groups of _MARKUP.
 _CLOSING = {
     tag: re.compile(rf"<(/)({tag})(?=[\s/>])([^>]*)>", re.I) for tag in ("script", "style", "noscript", "iframe", "textarea", "title")
 }
 #: Tags that run on within a line of text.
 INLINE = set(
-    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
+    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr"
+    # Formulas stand within sentences.
+    " math semantics mrow mi mn mo ms mtext mfrac msqrt mroot mstyle merror mpadded mphantom mfenced menclose msub msup msubsup munder mover"
+    " munderover mmultiscripts mprescripts none maction mglyph mtable apply bind bvar ci cn csymbol".split()
 )
+#: Tags that part words within a line of text.
+SPACES = {"br", "mspace", "mtr", "mlabeledtr", "mtd"}
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Tags closed by the next tag of their kind.
 SELF_CLOSING = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
@@ -131,7 +139,7 @@ def leaf_blocks(page: str | None) -> list[Block]:
         if tag in HIDDEN:
             if not match[1] and not match[3].endswith("/"):
                 hidden = tag
-        elif tag == "br":
+        elif tag in SPACES:
             held.append(" ")
         elif tag in INLINE:
             if tag == "a":
