@@ -265,3 +265,19 @@ def test_page_text_with_formulas():
     formula = "<math><semantics><mrow><mi>a</mi><mo>=</mo><mn>2</mn></mrow><annotation encoding=x>a=2 again</annotation></semantics></math>"
     row = "<math><mtable><mtr><mtd><mn>1</mn></mtd><mtd><mn>2</mn></mtd></mtr></mtable></math>"
     assert [b.text for b in htmltext.leaf_blocks(f"<p>If {formula}, then {row} follows.</p>")] == ["If a=2, then 1 2 follows."]
+
+
+def test_mixing_draws_other_blocks_by_seed_source_and_pass(spark):
+    sizes = {1: 205, 2: 205, 3: 7, 4: 15}
+    sources = spark.createDataFrame([(s, n, 2.5 * n) for s, n in sizes.items()], "source_no long, source_size long, target double")
+    drawn = {}
+    for seed in (1, 2):
+        rows = sorted(mixing.draw_slots(sources, 10, 4, seed).collect(), key=lambda r: r.slot)
+        for s, size in sizes.items():
+            n, blocks = -(-size // 10), [r.block for r in rows if r.source_no == s]
+            assert sum(r["take"] for r in rows if r.source_no == s) == round(2.5 * size + 1e-9)
+            for k in (0, 1):
+                drawn[seed, s, k] = blocks[k * n : (k + 1) * n]
+                assert sorted(drawn[seed, s, k]) == list(range(n)) and drawn[seed, s, k][-1] == n - 1
+    long = [tuple(blocks) for (_, s, _), blocks in drawn.items() if s < 3]
+    assert len(set(long)) == len(long)

@@ -23,8 +23,7 @@ MAX_REPEATS = 3
 ROWS_PER_GROUP = 10_000
 SLOTS_PER_ROW = 50_000
 
-# Two primes: a source has fewer blocks than their product, so one of them does not divide its block count.
-_STEPS = (104_395_301, 122_949_823)
+PERMUTATION_ROUNDS = 24
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
@@ -107,15 +106,27 @@ def document_blocks(spans: DataFrame, block_words: int) -> DataFrame:
     )
 
 
+def permuted(place: Column, size: Column, *key: Column) -> Column:
+    """Where a pseudorandom permutation of the numbers below ``size`` puts ``place``, by the swap-or-not shuffle.
+
+    Each round pairs all numbers, and a hash of the pair decides whether its two
+    change places. So it is a permutation for every size and key.
+    """
+
+    def swapped(at: Column, no: Column) -> Column:
+        partner = F.pmod(F.pmod(F.xxhash64(*key, no), size) - at, size)
+        return F.when(F.xxhash64(*key, no, F.greatest(at, partner)) % 2 == 0, partner).otherwise(at)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(PERMUTATION_ROUNDS)), place, swapped)
+
+
 def draw_slots(sources: DataFrame, block_words: int, shards: int, seed: int) -> DataFrame:
     """All slots of all sources: source_no, shard, slot, block, and ``take``, the words it takes from the block's start.
 
-    Slot k of a pass over n blocks takes block ``n - 1 + (k + 1) * step`` modulo n.
-    The step is a prime that does not divide n, so a pass takes each block once,
-    and the short last block comes last.
+    A pass takes each block once, in an order that depends on seed, source and pass;
+    the short last block comes last.
     """
     size, wanted = F.col("source_size"), F.round("target").cast("long")
-    step = F.when(F.col("n") % _STEPS[0] == 0, F.lit(_STEPS[1])).otherwise(F.lit(_STEPS[0]))
     plan = (
         sources.filter("source_size > 0 and round(target) > 0")
         .select("source_no", size.alias("size"), wanted.alias("wanted"), F.ceil(size / block_words).cast("long").alias("n"))
@@ -127,12 +138,14 @@ def draw_slots(sources: DataFrame, block_words: int, shards: int, seed: int) ->
         .withColumn("k", F.expr("slot % n"))
     )
     length = F.when(F.col("k") == F.col("n") - 1, F.col("size") - (F.col("n") - 1) * block_words).otherwise(F.lit(block_words))
+    last = F.col("n") - 1
+    block = F.when(F.col("k") == last, last).otherwise(permuted(F.col("k"), last, F.lit(seed), F.col("source_no"), F.expr("slot div n")))
     missing = F.expr(f"wanted % size - k * {block_words}")
     return plan.select(
         "source_no",
         F.pmod(F.xxhash64(F.lit(seed), "source_no", "slot"), F.lit(shards)).alias("shard"),
         "slot",
-        ((F.col("n") - 1 + (F.col("k") + 1) * step) % F.col("n")).alias("block"),
+        block.alias("block"),
         F.when(F.expr("slot div n < wanted div size"), length).otherwise(F.least(length, missing)).alias("take"),
     )
 
