@@ -42,7 +42,10 @@ def _letters_only() -> np.ndarray:
 
 
 def count_terms(docs: DataFrame) -> DataFrame:
-    """lang, source, term, times and documents of every term, in several rows that add up."""
+    """lang, source, term, times and documents of every term, in several rows that add up.
+
+    ``first`` marks one row of each term in a language and slice, enough to find all terms.
+    """
     table = _letters_only()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,29 +60,37 @@ def count_terms(docs: DataFrame) -> DataFrame:
                 in_docs, times = np.unique(rows * n + named.indices.to_numpy(), return_counts=True)
                 in_groups, place = np.unique(group[in_docs // n] * n + in_docs % n, return_inverse=True)
                 groups = in_groups // n
+                first = np.zeros(len(in_groups), bool)
+                first[np.unique(groups // max(len(source.dictionary), 1) * n + in_groups % n, return_index=True)[1]] = True
                 columns = {
                     "lang": lang.dictionary.take(pa.array(groups // max(len(source.dictionary), 1))),
                     "source": source.dictionary.take(pa.array(groups % max(len(source.dictionary), 1))),
                     "term": named.dictionary.take(pa.array(in_groups % n)).cast(pa.string()),
                     "times": pa.array(np.bincount(place, times, len(in_groups)).astype(np.int64)),
                     "documents": pa.array(np.bincount(place, minlength=len(in_groups))),
+                    "first": pa.array(first),
                 }
                 yield pa.RecordBatch.from_pydict(columns)
 
-    return docs.select("lang", "source", "text").mapInArrow(run, "lang string, source string, term string, times long, documents long")
+    schema = "lang string, source string, term string, times long, documents long, first boolean"
+    return docs.select("lang", "source", "text").mapInArrow(run, schema)
 
 
-def _with_terms_of(counted: DataFrame, frequent: DataFrame) -> DataFrame:
-    """The counted rows of frequent digests, terms included.
+def _likely_in(counted: DataFrame, digests: DataFrame) -> DataFrame:
+    """Drop most rows whose digest is not among the given ones, by a bit map of fixed size, small enough to broadcast."""
+    word = (F.pmod("digest", F.lit(FILTER_BITS)) / 64).cast("int").alias("word")
+    mask = F.expr(f"1L << cast(pmod(digest, {FILTER_BITS}) % 64 as int)")
+    marks = digests.groupBy(word).agg(F.bit_or(mask).alias("bits"))
+    return counted.withColumn("word", word).join(F.broadcast(marks), "word").filter(F.col("bits").bitwiseAND(mask) != 0).drop("word", "bits")
 
-    A bit map of fixed size, small enough to broadcast, drops most other rows before
-    their terms are shuffled.
-    """
-    bit = F.pmod("digest", F.lit(FILTER_BITS))
-    word, mask = (bit / 64).cast("int").alias("word"), F.expr(f"1L << cast(pmod(digest, {FILTER_BITS}) % 64 as int)")
-    marks = frequent.groupBy(word).agg(F.bit_or(mask).alias("bits"))
-    likely = counted.withColumn("word", word).join(F.broadcast(marks), "word").filter(F.col("bits").bitwiseAND(mask) != 0)
-    return likely.drop("word", "bits").join(frequent, ["lang", "digest"], "left_semi")
+
+def _frequent(counted: DataFrame, min_documents: int) -> DataFrame:
+    """Add up the rows of each term, here known by its digest and twin, and keep those in enough documents."""
+    by_source = counted.groupBy("lang", "digest", "twin", "source").agg(F.sum("times").alias("times"), F.sum("documents").alias("documents"))
+    terms = by_source.groupBy("lang", "digest", "twin").agg(
+        F.sum("times").alias("times"), F.collect_list(F.struct("source", "times")).alias("by_source"), F.sum("documents").alias("documents")
+    )
+    return terms.filter(F.col("documents") >= min_documents).drop("documents")
 
 
 def frequent_terms(
@@ -91,21 +102,15 @@ def frequent_terms(
     term itself if another one shares its digest, else ''. The second has lang, digest and term.
     """
     counted = written(spark, count_terms(docs).withColumn("digest", digest("term")), "terms")
-    enough = F.sum("documents") >= min_documents
-    frequent = written(spark, counted.groupBy("lang", "digest").agg(enough.alias("enough")).filter("enough").drop("enough"), "frequent")
-    ends = _with_terms_of(counted, frequent).groupBy("lang", "digest").agg(F.min("term").alias("term"), F.max("term").alias("last"))
-    names = written(spark, ends, "names")
+    kept = written(spark, _frequent(counted.withColumn("twin", F.lit("")), min_documents), "kept")
+    digests = kept.select("lang", "digest")
+    ends = _likely_in(counted.filter("first"), digests).groupBy("lang", "digest").agg(F.min("term").alias("term"), F.max("term").alias("last"))
+    names = written(spark, ends.join(digests, ["lang", "digest"], "left_semi"), "names")
     shared = names.filter("term != last").select("lang", "digest")
-    twin = F.lit("").alias("twin")
-    rows = counted.select("lang", "source", "digest", twin, "times", "documents").join(frequent, ["lang", "digest"], "left_semi")
     if not shared.isEmpty():
-        apart = _with_terms_of(counted, shared).select("lang", "source", "digest", F.col("term").alias("twin"), "times", "documents")
-        rows = rows.join(shared, ["lang", "digest"], "left_anti").select(*apart.columns).union(apart)
-    by_source = rows.groupBy("lang", "digest", "twin", "source").agg(F.sum("times").alias("times"), F.sum("documents").alias("documents"))
-    kept = by_source.groupBy("lang", "digest", "twin").agg(
-        F.sum("times").alias("times"), F.collect_list(F.struct("source", "times")).alias("by_source"), enough.alias("enough")
-    )
-    return written(spark, kept.filter("enough").drop("enough"), "kept"), names
+        apart = _likely_in(counted, shared).join(shared, ["lang", "digest"], "left_semi").withColumn("twin", F.col("term"))
+        kept = written(spark, kept.join(shared, ["lang", "digest"], "left_anti").unionByName(_frequent(apart, min_documents)), "kept")
+    return kept, names
 
 
 def exact_shares(times: np.ndarray, size: np.ndarray) -> np.ndarray:
