@@ -13,6 +13,7 @@ from weekpulse.plans import activity as A
 from weekpulse.plans import growth as G, housekeeping as HK, ingest, logreports as LR, retention as R, roundtrips as RT, upsert
 
 CASES = {
+    "activation_funnel": (G.activation_funnel, G.ACTIVATION_FUNNEL_SQL),
     "next_week_rate": (R.next_week_rate, R.NEXT_WEEK_RATE_SQL),
     "next_week_rate_year_week": (R.next_week_rate_year_week, R.NEXT_WEEK_RATE_YEAR_WEEK_SQL),
     "first_pair_per_user": (R.first_pair_per_user, R.FIRST_PAIR_PER_USER_SQL),

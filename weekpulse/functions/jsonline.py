@@ -13,8 +13,10 @@ what passes is standard JSON; a repeated key keeps its last value.
 
 Fields are declared, matched exactly (case matters) and pruned by Catalyst to
 those a query reads: strings come as they are, other values as their JSON
-text, ``initiator_id`` only when it is a JSON integer. Reports that need a
-value's JSON *type* read it from the line's VARIANT instead.
+text, ``initiator_id`` only when it is a JSON integer. ``from_json`` would rewrite
+numbers such as ``1.50`` or ``1e3``, so the few lines that have any get them as
+strings first. Reports that need to know whether a value was a string ask
+``string_value``.
 """
 
 from __future__ import annotations
@@ -27,6 +29,15 @@ BLANK_LINE = r"^[ \t]*\z"
 # JSON allows spaces, tabs, CR and LF before a value.
 STARTS_WITH_OBJECT = r"^[ \t\r\n]*\{"
 
+# A whole JSON string, and a number that a reader would write differently: one with a fraction or an exponent, or -0.
+_STRING = r'"(?:[^"\\]|\\.)*+"'
+_CHANGED_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++(?:[eE][+-]?[0-9]++)?+|[eE][+-]?[0-9]++)|-0(?![0-9.eE])"
+_MAY_CHANGE = r'(?:"\s*+:|[\[,])\s*+(?:-?[0-9]++[.eE]|-0)'
+# Valid JSON has no such character, neither in strings nor between them.
+_MARK = "\u0001"
+# Text that a number, boolean, object or list could also have given.
+_LITERAL_TEXT = r"^(?:-?[0-9]|true\z|false\z|[\[{])"
+
 # The log fields every reader declares.
 LOG_FIELDS_DDL = (
     "event STRING, timestamp STRING, initiator_id BIGINT, device_type STRING, "
@@ -53,11 +64,22 @@ def is_blank(line: Column | str) -> Column:
     return _col(line).rlike(BLANK_LINE)
 
 
+def exact_numbers(line: Column | str) -> Column:
+    """The line with every number that a JSON reader would rewrite turned into a string of the same text.
+
+    Only text outside of strings is changed, and no invalid line becomes valid.
+    """
+    text = _col(line)
+    marked = F.regexp_replace(text, f"({_STRING})|({_CHANGED_NUMBER})(?!\\s*+:)", f"$1{_MARK}$2{_MARK}")
+    quoted = F.translate(F.replace(marked, F.lit(_MARK * 2), F.lit("")), _MARK, '"')
+    return F.when(text.rlike(_MAY_CHANGE) & ~text.contains(_MARK), quoted).otherwise(text)
+
+
 def parse_checked(line: Column | str) -> Column:
     """``[fields, check]`` parsed from the wrapped line; feed it to ``checked_fields``."""
     text = _col(line)
     tag = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_CHECK}":'), tag, F.lit("}]"))
+    wrapped = F.concat(F.lit("["), exact_numbers(text), F.lit(f',{{"{_CHECK}":'), tag, F.lit("}]"))
     return F.from_json(wrapped, f"ARRAY<STRUCT<{LOG_FIELDS_DDL}, {_CHECK}: BIGINT>>", STRICT_JSON)
 
 
@@ -78,21 +100,27 @@ def is_json_object(line: Column | str) -> Column:
     return F.coalesce(checked_fields(line).isNotNull(), F.lit(False))
 
 
-def line_variant(line: Column | str) -> Column:
-    """The line's JSON object as a VARIANT, for reports that inspect value types."""
-    return F.try_parse_json(_col(line))
+def string_value(line: Column | str, key: str, text: Column) -> Column:
+    """The top-level value under ``key`` if it is a JSON string, else NULL; the last one if the key is repeated.
 
-
-def field(obj: Column | str, key: str) -> Column:
-    """The raw VARIANT under ``key``; SQL NULL when the key is absent."""
-    return F.try_variant_get(_col(obj), f"$.{key}", "variant")
+    ``text`` is the value as the declared fields have it. Only where another kind of
+    value could have given that text, the line is parsed again, with an s in front of
+    every string.
+    """
+    marked = F.regexp_replace(_col(line), f'"({_STRING[1:-1]})"', '"s$1"')
+    value = F.from_json(marked, f"s{key} STRING", STRICT_JSON).getField(f"s{key}")
+    return F.when(~text.rlike(_LITERAL_TEXT), text).when(value.startswith("s"), F.substr(value, F.lit(2)))
 
 
-def field_type(obj: Column | str, key: str) -> Column:
-    """Variant type name of a field (``STRING``, ``BIGINT``, ``VOID`` for JSON null, ...)."""
-    return F.schema_of_variant(field(obj, key))
+def has_key(line: Column | str, key: str) -> Column:
+    """Whether the line's object has a top-level key, whatever its value."""
+    return F.array_contains(F.json_object_keys(_col(line)), key)
 
 
-def top_level_fields(obj: Column | str) -> Column:
-    """MAP of the object's top-level keys to their VARIANT values."""
-    return F.try_variant_get(_col(obj), "$", "map<string,variant>")
+def key_values(line: Column | str) -> Column:
+    """An array of each distinct top-level key and whether its value, the last one if repeated, is JSON null."""
+    entries = F.reverse(F.map_entries(F.from_json(_col(line), "map<string,string>", STRICT_JSON)))
+    keys = F.transform(entries, lambda e: e["key"])
+    return F.transform(
+        F.array_distinct(keys), lambda k: F.struct(k.alias("key"), F.get(entries, F.array_position(keys, k).cast("int") - 1)["value"].isNull().alias("is_null"))
+    )

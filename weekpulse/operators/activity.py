@@ -24,6 +24,7 @@ from weekpulse.functions.calendar import (
 from weekpulse.functions.labels import clean_label, truncated_pct
 from weekpulse.operators.common import counts_and_users
 from weekpulse.operators.retention import usable
+from weekpulse.operators.sequence import first_at_or_after
 
 
 def daily_event_counts(events: DataFrame) -> DataFrame:
@@ -69,22 +70,10 @@ def cohort_retention_matrix(registrations: DataFrame, app_loads: DataFrame) -> D
 
 
 def first_load_after_registration(registrations: DataFrame, app_loads: DataFrame) -> DataFrame:
-    """Registered users with R (first registration) and F, the earliest load at or after R (NULL if none).
-
-    The loads are joined to one row per user with the loads as the streamed
-    side of an inner join, which adaptive execution can split when one user's
-    loads crowd a partition; the minimum then combines map-side.
-    """
+    """Registered users with R (first registration) and F, the earliest load at or after R (NULL if none)."""
     users = first_registration(registrations)
-    after = (
-        usable(app_loads)
-        .select("initiator_id", "time")
-        .join(users, "initiator_id")
-        .filter(F.col("time") >= F.col("first_registered"))
-        .groupBy("initiator_id")
-        .agg(F.min("time").alias("first_load_after"))
-    )
-    return users.join(after, "initiator_id", "left")
+    after = first_at_or_after(users.select("initiator_id", F.col("first_registered").alias("since")), app_loads)
+    return users.join(after.withColumnRenamed("time", "first_load_after"), "initiator_id", "left")
 
 
 def time_to_first_load_by_month(registrations: DataFrame, app_loads: DataFrame) -> DataFrame:

@@ -87,11 +87,10 @@ def event_type_counts(lines: DataFrame) -> DataFrame:
 
 def extra_field_inventory(lines: DataFrame) -> DataFrame:
     """Per top-level JSON key: lines carrying it, lines where it is JSON null, and whether it is expected."""
-    objs = L.object_lines(lines).select(J.line_variant("line").alias("obj"))
-    keys = objs.select(F.explode(J.top_level_fields("obj")).alias("field", "value"))
-    return keys.groupBy("field").agg(
+    keys = L.object_lines(lines).select(F.inline(J.key_values("line")))
+    return keys.groupBy(F.col("key").alias("field")).agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.is_variant_null("value")).cast("bigint").alias("null_lines"),
+        F.count_if("is_null").cast("bigint").alias("null_lines"),
     ).withColumn("known", F.col("field").isin(*KNOWN_LOG_FIELDS))
 
 
@@ -102,17 +101,17 @@ def timestamp_parse_failures(lines: DataFrame) -> DataFrame:
     other non-string; ``bad_text``: a string of the wrong shape or an impossible
     date.
     """
-    parsed = L.parse_events(lines, keep=("line",)).filter(F.col("time").isNull())
-    ts = J.field(J.line_variant("line"), "timestamp")
-    failed = parsed.select(ts.alias("ts"), "initiator_id")
-    ts_type = F.schema_of_variant("ts")
+    objects = L.object_lines(lines).filter(F.col(f"{L.FIELDS}.event").isin(*EVENT_NAMES))
+    text = F.col(f"{L.FIELDS}.timestamp")
+    failed = objects.filter(parse_log_time(text).isNull())
     reason = (
-        F.when(F.col("ts").isNull(), F.lit("absent"))
-        .when(ts_type == "VOID", F.lit("null"))
-        .when(ts_type != "STRING", F.lit("not_text"))
+        F.when(~J.has_key("line", "timestamp"), F.lit("absent"))
+        .when(text.isNull(), F.lit("null"))
+        .when(J.string_value("line", "timestamp", text).isNull(), F.lit("not_text"))
         .otherwise(F.lit("bad_text"))
     )
-    return counts_and_users(failed.select(reason.alias("reason"), "initiator_id"), ["reason"], "lines")
+    users = F.col(f"{L.FIELDS}.initiator_id").alias("initiator_id")
+    return counts_and_users(failed.select(reason.alias("reason"), users), ["reason"], "lines")
 
 
 def event_table_counts(lines: DataFrame) -> DataFrame:
@@ -154,10 +153,6 @@ def log_file_inventory(lines: DataFrame) -> DataFrame:
     )
 
 
-# Event texts that a non-string JSON value could also have produced.
-_LITERAL_TEXT = r"^(-?[0-9].*|true|false|[\[{].*)$"
-
-
 def quarantine_reasons(lines: DataFrame) -> DataFrame:
     """Lines set aside, with the first reason that applies.
 
@@ -165,21 +160,14 @@ def quarantine_reasons(lines: DataFrame) -> DataFrame:
     event key absent or not a string); ``event_variant`` (not a known name, but
     one after trimming spaces and tabs and ignoring ASCII case). Lines the parse
     job keeps, and lines of other event names, are not quarantined.
-
-    The declared parse gives every value as text; only where that text could
-    also come from a number, boolean, object or array is the line's VARIANT
-    consulted for the value's type, so almost every line is parsed once.
     """
     typed = L.classified_lines(lines)
     kind = F.col(L.KIND)
     event = F.col(f"{L.FIELDS}.event")
-    not_text = F.when(
-        event.rlike(_LITERAL_TEXT), F.coalesce(J.field_type(J.line_variant("line"), "event"), F.lit("")) != "STRING"
-    ).otherwise(F.lit(False))
     reason = (
         F.when(kind == J.BLANK, F.lit("blank"))
         .when(kind == J.MALFORMED, F.lit("malformed"))
-        .when(event.isNull() | not_text, F.lit("no_event"))
+        .when(J.string_value("line", "event", event).isNull(), F.lit("no_event"))
         .when(_canonical_event(event).isNotNull(), F.lit("event_variant"))
     )
     out = typed.select(*LOCATION, reason.alias("reason"), "line")

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekpulse.operators.retention import ADJACENT, next_week_status, usable
+from weekpulse.workspace import written
 
 
 def _distinct_times(events: DataFrame, name: str) -> DataFrame:
@@ -67,17 +68,16 @@ def pairs_chronological(registrations: DataFrame, app_loads: DataFrame, n: int =
 
     Only registrations up to the n-th earliest registration time can reach
     the first n pairs, since each registration gives at least one pair. A
-    top-n (no global sort) finds that cut-off, and only the loads of those few
-    users enter the join, which adaptive execution can then run as a
-    broadcast of the early users with no shuffle of the loads. The final top-n
+    top-n (no global sort) finds that cut-off. The early registrations are
+    written out, so Spark knows how few they are and drops the loads of all
+    other users as it reads them, before any shuffle. The final top-n
     runs per partition and merges n rows from each, so even a user with a huge
     number of loads is never ordered in a single task.
     """
     regs = _distinct_times(registrations, "time_registered")
     cutoff = regs.orderBy("time_registered").limit(n).agg(F.max("time_registered")).scalar()
-    early = regs.filter(F.col("time_registered") <= cutoff)
-    early_ids = early.select("initiator_id").distinct()
-    loads = _distinct_times(app_loads, "time_app_loaded").join(early_ids, "initiator_id", "left_semi")
+    early = written(regs.filter(F.col("time_registered") <= cutoff), "early")
+    loads = _distinct_times(app_loads.join(early, "initiator_id", "left_semi"), "time_app_loaded")
     pairs = _join_distinct(early, loads)
     order = [
         F.col("time_registered").asc(),

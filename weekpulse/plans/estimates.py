@@ -9,7 +9,6 @@ from weekpulse.functions.calendar import month_start, whole_seconds_between
 from weekpulse.operators import estimates as E
 from weekpulse.operators.activity import first_load_after_registration
 from weekpulse.operators.model import next_week_return_scores
-from weekpulse.sources.eventlog import parse_with_inferred_fields as parse_inferred
 
 QUANTILES = {"p50_seconds": 50, "p90_seconds": 90, "p99_seconds": 99}
 
@@ -41,11 +40,6 @@ def next_week_return_classifier(spark: SparkSession, root: str) -> DataFrame:
     return next_week_return_scores(catalog.registrations(spark, root), catalog.app_loads(spark, root))
 
 
-def parse_with_inferred_fields(spark: SparkSession, root: str) -> DataFrame:
-    """The parse job's rows plus every other JSON field, typed by inference over the log."""
-    return parse_inferred(catalog.log_lines(spark, root))
-
-
 # Exact values the estimates are held to.
 WEEKLY_ACTIVE_USERS_EXACT_SQL = """
 SELECT CAST(date_trunc('week', time AT TIME ZONE 'UTC') AS DATE) AS week_start,

@@ -9,13 +9,15 @@ from weekpulse import catalog
 from weekpulse.functions import jsonline as J
 from weekpulse.functions.calendar import week_monday
 from weekpulse.functions.labels import clean_label
+from weekpulse.functions.logtime import parse_log_time
 from weekpulse.operators import retention as R
+from weekpulse.operators.sequence import ordered_steps
 from weekpulse.plans.activity import all_loads
 from weekpulse.plans.logreports import LOG_OBJECTS_SQL
 from weekpulse.plans.retention import with_parsed_log
 from weekpulse.schema import REGISTERED
 from weekpulse.sources import eventlog as L
-from weekpulse.workspace import new_work_dir
+from weekpulse.workspace import new_work_dir, written
 
 
 def growth_accounting(app_loads: DataFrame) -> DataFrame:
@@ -75,13 +77,12 @@ def next_week_rate_by_locale(spark: SparkSession, root: str) -> DataFrame:
     that first time differ, the smallest locale counts. The log is parsed once,
     into a narrow work table that both sides of the join read.
     """
-    lines = L.parse_events(catalog.log_lines(spark, root), keep=("line",))
-    text = F.try_variant_get(J.line_variant("line"), "$.locale", "string")
-    is_text = J.field_type(J.line_variant("line"), "locale") == "STRING"
+    text = J.string_value("line", "locale", F.col(f"{L.FIELDS}.locale")).alias("locale_text")
+    lines = L.parse_events(catalog.log_lines(spark, root), keep=(text,))
     is_reg = F.col("target") == REGISTERED
     path = new_work_dir(spark, "locales")
     R.usable(lines).select(
-        "initiator_id", "time", is_reg.alias("is_reg"), F.when(is_reg & is_text, clean_label(text)).alias("locale")
+        "initiator_id", "time", is_reg.alias("is_reg"), F.when(is_reg, clean_label("locale_text")).alias("locale")
     ).write.parquet(path)
     logged = spark.read.parquet(path)
 
@@ -92,6 +93,42 @@ def next_week_rate_by_locale(spark: SparkSession, root: str) -> DataFrame:
     return R.next_week_rate_by(statuses.join(locales, "initiator_id", "left"), F.col("locale"), "locale")
 
 
+# What a new user does first, in this order.
+ACTIVATION_STEPS = ("registered", "app_loaded", "board_opened", "board_shared")
+
+
+def activation_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Per registration week, how many new users registered, then loaded the app, opened a board and shared one.
+
+    New users registered in the log and are not in the stored history. A step counts
+    for the week of registration, however much later it came.
+    """
+    scan = L.scan_events(catalog.log_lines(spark, root), keep=()).filter(F.col("event").isin(*ACTIVATION_STEPS))
+    logged = written(R.usable(scan.select("initiator_id", "event", parse_log_time("timestamp").alias("time"))), "actions")
+    known = catalog.registrations(spark, root).select("initiator_id").distinct()
+    users = ordered_steps(logged, ACTIVATION_STEPS).join(known, "initiator_id", "left_anti")
+    names = ("registered_users", "loaded_users", "opened_users", "shared_users")
+    return users.groupBy(week_monday("registered").alias("cohort_week")).agg(*(F.count(s).alias(n) for s, n in zip(ACTIVATION_STEPS, names)))
+
+
+ACTIVATION_FUNNEL_SQL = f"""
+WITH {LOG_OBJECTS_SQL}, e AS (
+    SELECT initiator_id AS id, event, time FROM timed WHERE initiator_id IS NOT NULL AND time IS NOT NULL
+), a AS (
+    SELECT id, min(time) AS t FROM e
+    WHERE event = 'registered' AND id NOT IN (SELECT initiator_id FROM registrations WHERE initiator_id IS NOT NULL) GROUP BY id
+), b AS (
+    SELECT a.id, min(time) AS t FROM a JOIN e ON e.id = a.id AND event = 'app_loaded' AND time >= t GROUP BY a.id
+), c AS (
+    SELECT b.id, min(time) AS t FROM b JOIN e ON e.id = b.id AND event = 'board_opened' AND time >= t GROUP BY b.id
+), d AS (
+    SELECT DISTINCT c.id FROM c JOIN e ON e.id = c.id AND event = 'board_shared' AND time >= t
+)
+SELECT CAST(date_trunc('week', a.t) AS DATE) AS cohort_week, count(*) AS registered_users, count(b.id) AS loaded_users,
+       count(c.id) AS opened_users, count(d.id) AS shared_users
+FROM a LEFT JOIN b USING (id) LEFT JOIN c USING (id) LEFT JOIN d USING (id) GROUP BY ALL
+"""
+
 WEEKLY_GROWTH_ACCOUNTING_SQL = f"""
 WITH {LOG_OBJECTS_SQL}, l AS (
     SELECT initiator_id, time AT TIME ZONE 'UTC' AS time FROM app_loads

@@ -13,18 +13,20 @@ the number of input splits.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from weekpulse.functions import jsonline as J
 from weekpulse.functions.logtime import LOG_TIME_PATTERN, parse_time
-from weekpulse.schema import APP_LOADED, APP_LOADED_COLUMNS, EVENT_NAMES, REGISTERED, REGISTERED_COLUMNS, SCANNED_COLUMNS
+from weekpulse.schema import APP_LOADED, APP_LOADED_COLUMNS, EVENT_NAMES, PARSED_COLUMNS, REGISTERED, REGISTERED_COLUMNS, SCANNED_COLUMNS
 
 # Internal columns added while parsing.
 FIELDS = "_f"
-OBJ = "_json"
+FURTHER = "_further"
 KIND = "line_kind"
 
 
@@ -73,11 +75,6 @@ def object_lines(lines: DataFrame) -> DataFrame:
     return classified_lines(lines).filter(F.col(KIND) == J.OBJECT)
 
 
-def variant_lines(lines: DataFrame) -> DataFrame:
-    """Lines that are exactly one JSON object, with the object as VARIANT ``_json`` and fields ``_f``."""
-    return object_lines(lines).withColumn(OBJ, J.line_variant("line"))
-
-
 def _f(name: str) -> Column:
     return F.col(f"{FIELDS}.{name}")
 
@@ -115,7 +112,12 @@ def _parsed_projection(time_format: str = LOG_TIME_PATTERN) -> list[Column]:
     ]
 
 
-def parse_events(lines: DataFrame, keep: Sequence[str] = (), time_format: str = LOG_TIME_PATTERN) -> DataFrame:
+def parse_events(
+    lines: DataFrame,
+    keep: Sequence[str | Column] = (),
+    time_format: str = LOG_TIME_PATTERN,
+    further: tuple[T.StructType, T.StructType] | None = None,
+) -> DataFrame:
     """The parse job's event rows: one per line whose event is exactly ``registered`` or ``app_loaded``.
 
     ``target`` names the event. Registrations take ``channel`` from the line's
@@ -123,45 +125,88 @@ def parse_events(lines: DataFrame, keep: Sequence[str] = (), time_format: str =
     ``time`` is the event time read by ``time_format`` (NULL where unreadable) and
     ``initiator_id`` NULL unless a JSON integer; such rows are kept. Repeated
     lines give repeated rows. ``keep`` names line columns to carry in front.
+    ``further``, from ``further_fields``, adds a column for each other field of the log.
     """
     objs = object_lines(lines).filter(_f("event").isin(*EVENT_NAMES))
-    return objs.select(*keep, *_parsed_projection(time_format))
-
+    if further is None:
+        return objs.select(*keep, *_parsed_projection(time_format))
+    read, named = further
+    text = J.exact_numbers("line") if _all_text(read) else F.col("line")
+    fields = F.from_json(text, read, J.STRICT_JSON).cast(named)
+    rows = objs.select(*keep, *_parsed_projection(time_format), F.explode(F.array(fields)).alias(FURTHER))
+    return rows.select(*rows.columns[:-1], *[F.col(FURTHER).getField(n).alias(n) for n in named.names])
+
+
+def _all_text(kind: T.DataType) -> bool:
+    if isinstance(kind, T.StructType):
+        return all(_all_text(f.dataType) for f in kind.fields)
+    return _all_text(kind.elementType) if isinstance(kind, T.ArrayType) else isinstance(kind, T.StringType)
+
+
+def _without_repeats(kind: T.DataType) -> T.DataType:
+    """The type with each field once; a key repeated within an object shows up several times."""
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_without_repeats(kind.elementType))
+    if not isinstance(kind, T.StructType):
+        return kind
+    fields: dict[str, T.DataType] = {}
+    for f in kind.fields:
+        found = _without_repeats(f.dataType)
+        fields[f.name] = found if fields.get(f.name, found) == found else T.StringType()
+    return T.StructType([T.StructField(name, found) for name, found in fields.items()])
+
+
+def _distinct_names(kind: T.DataType, taken: Sequence[str] = ()) -> T.DataType:
+    """The same type with names that differ by more than case, from each other and from those taken."""
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_distinct_names(kind.elementType))
+    if not isinstance(kind, T.StructType):
+        return kind
+    used, wanted, names = set(taken), {n.lower() for n in kind.names}, {}
+    for name in sorted(kind.names, key=lambda n: (n != n.lower(), n)):
+        new, k = name, 2
+        while new.lower() in used or (new != name and new.lower() in wanted):
+            new, k = f"{name}_{k}", k + 1
+        used.add(new.lower())
+        names[name] = new
+    return T.StructType([T.StructField(names[f.name], _distinct_names(f.dataType)) for f in kind.fields])
+
+
+def further_fields(lines: DataFrame, typed: bool = False) -> tuple[T.StructType, T.StructType]:
+    """The fields that the JSON objects of a log have beyond those the parse job defines.
+
+    Spark infers them from all lines: objects as structs and lists as arrays, also
+    nested ones. Other values are text, numbers exactly as written; with ``typed``,
+    numbers and booleans get their own types. A field whose values disagree is text,
+    and so is one that is always null.
+
+    Returns the type to read by and the same type with the names of the table
+    columns. Keys that differ only by case, or clash with a column of the parse job,
+    get a number at the end; the one in lower case keeps its name.
+    """
+    # Python's reader takes files only, and refuses keys that repeat; the JVM's reader also takes a table of lines.
+    spark = lines.sparkSession
+    texts = getattr(object_lines(lines).select("line")._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    reader = spark.read.options(**J.STRICT_JSON, primitivesAsString=str(not typed).lower())
+    found = _without_repeats(T.StructType.fromJson(json.loads(reader._jreader.json(texts).schema().json())))
+    defined = {"timestamp", "channel", "client", "device_type", "event", "initiator_id"}
+    read = T.StructType([f for f in found.fields if f.name not in defined])
+    return read, _distinct_names(read, PARSED_COLUMNS)
 
-def registered_rows(parsed: DataFrame) -> DataFrame:
-    """The ``registered`` table's columns of parsed registration rows."""
-    return parsed.filter(F.col("target") == REGISTERED).select(*REGISTERED_COLUMNS)
 
+def _further_columns(parsed: DataFrame) -> list[str]:
+    return [_quoted(c) for c in parsed.columns if c not in PARSED_COLUMNS]
 
-def app_loaded_rows(parsed: DataFrame) -> DataFrame:
-    """The ``app_loaded`` table's columns of parsed load rows."""
-    return parsed.filter(F.col("target") == APP_LOADED).select(*APP_LOADED_COLUMNS)
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
-def inferred_schema(objects: DataFrame) -> str:
-    """DDL of the merged type of every JSON object in ``objects`` (column ``_json``), inferred from the data.
-
-    Spark merges the per-row types on the executors; only the resulting type
-    string comes back. Fields whose values disagree in type become VARIANT.
-    """
-    merged = objects.agg(F.schema_of_variant_agg(OBJ)).first()[0]
-    return merged.replace("OBJECT<", "STRUCT<") if merged else "STRUCT<>"
 
+def registered_rows(parsed: DataFrame) -> DataFrame:
+    """The ``registered`` table's columns of parsed registration rows."""
+    return parsed.filter(F.col("target") == REGISTERED).select(*REGISTERED_COLUMNS, *_further_columns(parsed))
 
-def parse_with_inferred_fields(lines: DataFrame) -> DataFrame:
-    """Registration and load rows keeping every JSON field, typed by inference.
 
-    Fields the parse job defines keep its rules: ``event`` and the ``channel``
-    and ``device_type`` texts, ``initiator_id`` (JSON integers only), ``client``
-    and the normalised ``time``, which replaces ``timestamp``. Registrations
-    carry their device type as ``channel``, as the parse job does. Any other
-    field comes through with the type inferred over all lines, objects as
-    structs and lists as arrays.
-    """
-    objs = variant_lines(lines).filter(_f("event").isin(*EVENT_NAMES))
-    ddl = inferred_schema(objs)
-    fixed = {"event", "timestamp", "initiator_id", "device_type", "channel", "client"}
-    inferred = objs.select(F.try_variant_get(OBJ, "$", ddl).alias("_row"), *_parsed_projection())
-    extra = [f.name for f in inferred.schema["_row"].dataType.fields if f.name not in fixed]
-    kept = [c for c in inferred.columns if c != "_row"]
-    return inferred.select(*kept, *[F.col(f"_row.`{n}`").alias(n) for n in extra])
+def app_loaded_rows(parsed: DataFrame) -> DataFrame:
+    """The ``app_loaded`` table's columns of parsed load rows."""
+    return parsed.filter(F.col("target") == APP_LOADED).select(*APP_LOADED_COLUMNS, *_further_columns(parsed))
