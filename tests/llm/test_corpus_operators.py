@@ -281,3 +281,50 @@ def test_mixing_draws_other_blocks_by_seed_source_and_pass(spark):
                 assert sorted(drawn[seed, s, k]) == list(range(n)) and drawn[seed, s, k][-1] == n - 1
     long = [tuple(blocks) for (_, s, _), blocks in drawn.items() if s < 3]
     assert len(set(long)) == len(long)
+
+
+def test_edits_just_below_the_threshold(spark):
+    # Made-up family: edits of one text that are mostly too far from it and from each other, with some closer pairs among them.
+    rnd = random.Random(12)
+    base = [f"w{k}" for k in range(300)]
+
+    def edited(words: list[str], changes: int) -> list[str]:
+        words = list(words)
+        for at in rnd.sample(range(len(words)), changes):
+            words[at] = f"e{rnd.randrange(10**6)}"
+        return words
+
+    family = [base, *(edited(base, rnd.choice([6, 12, 13, 14, 16])) for _ in range(120))]
+    family += [edited(words, rnd.choice([3, 8, 10])) for words in rnd.sample(family, 40)]
+    texts = {k: " ".join(words) for k, words in enumerate(rnd.sample(family, len(family)))}
+    sets = {i: {tuple(w[k : k + 5]) for k in range(len(w) - 4)} for i, w in ((i, t.split()) for i, t in texts.items())}
+    label = {i: i for i in sets}
+    links = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    for _ in sets:
+        for a, b in links:
+            label[a] = label[b] = min(label[a], label[b])
+    got = neardup.near_duplicates(spark, spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)).collect()
+    assert {r.doc_id: r.component_id for r in got} == label
+    assert 5 < len(set(label.values())) < 150
+
+
+def test_pipeline_stages_keep_all_columns_and_other_texts_of_an_id(spark):
+    # Made-up documents with columns named like inner ones; id 1 has two texts, one of them nearly the text of id 2.
+    base = [f"w{k}" for k in range(80)]
+    rows = [(1, " ".join(base), "s"), (1, "quite another text of this id", "s"), (2, " ".join([*base[:-1], "end"]), "s"), (3, None, None), (3, None, None)]
+    names = ["text_sha256", "_times", "times", "row", "number", "copies", "id", "kept"]
+    docs = spark.createDataFrame([(*r, *range(8)) for r in rows], "doc_id long, text string, source string, " + ", ".join(f"{n} int" for n in names)).repartition(3)
+    near = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert near.columns == docs.columns
+    assert sorted((r.doc_id, len(r.text or "")) for r in near.collect())[-3:] in ([(2, len(rows[2][1])), (3, 0), (3, 0)], [(1, len(rows[0][1])), (3, 0), (3, 0)])
+    assert near.filter("text like 'quite%'").count() == 1 and near.count() == 4
+    for stage, left in ((corpus_pipeline.drop_exact_copies, 4), (corpus_pipeline.mix_sources, 3)):
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns and kept.count() == left
+        assert all(tuple(r)[3:] == tuple(range(8)) for r in kept.collect())
+
+
+def test_slots_are_made_in_many_tasks_and_not_broadcast(spark, docs):
+    mixture = mixing.mix(spark, docs)[0]
+    plan = mixture._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [source_no" in plan and "REPARTITION_BY_NUM" in plan

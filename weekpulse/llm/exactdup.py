@@ -177,12 +177,13 @@ def drop_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
     key = ["doc_id", "text_sha256"]
     found = exact_duplicates(spark, docs).filter("group_size > 1")
     copies = written(spark, found.groupBy(*key, "kept").agg(F.count("*").alias("copies")), "copies")
-    hashed = docs.withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
-    out = hashed.join(copies.filter("not kept or copies > 1"), key, "left_anti").select(*docs.columns)
+    # As one column, the row cannot clash with the names used here.
+    hashed = docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"), F.struct("*").alias("row"))
+    out = hashed.join(copies.filter("not kept or copies > 1"), key, "left_anti").select("row.*")
     repeated = copies.filter("kept and copies > 1")
     if repeated.isEmpty():
         return out
-    single = hashed.join(repeated, key, "left_semi").groupBy(*key).agg(F.min(F.struct(*docs.columns)).alias("row"))
+    single = hashed.join(repeated, key, "left_semi").groupBy(*key).agg(F.min("row").alias("row"))
     return out.union(single.select("row.*"))
 
 

@@ -126,6 +126,7 @@ def draw_slots(sources: DataFrame, block_words: int, shards: int, seed: int) ->
     A pass takes each block once, in an order that depends on seed, source and pass;
     the short last block comes last.
     """
+    tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     size, wanted = F.col("source_size"), F.round("target").cast("long")
     plan = (
         sources.filter("source_size > 0 and round(target) > 0")
@@ -133,7 +134,7 @@ def draw_slots(sources: DataFrame, block_words: int, shards: int, seed: int) ->
         .withColumn("slots", F.expr(f"(wanted div size) * n + (wanted % size + {block_words - 1}) div {block_words}"))
         .withColumn("first", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1, F.lit(SLOTS_PER_ROW).cast("long"))))
         # A large source has many rows here; they go to many tasks before the slots are made.
-        .repartition("source_no", "first")
+        .repartition(tasks, "source_no", "first")
         .withColumn("slot", F.explode(F.sequence("first", F.least(F.col("slots"), F.col("first") + SLOTS_PER_ROW) - 1)))
         .withColumn("k", F.expr("slot % n"))
     )
@@ -171,8 +172,10 @@ def mix(
     groups = max(1, sizes.count() // ROWS_PER_GROUP)
     blocks = document_blocks(document_spans(sizes, sources, groups), block_words)
     taken = F.least("end", "take") - F.col("begin")
+    # Slots grow with the corpus, though Spark expects few, since they are made from one row per source.
+    slots = draw_slots(sources, block_words, shards, seed).hint("merge")
     mixture = (
-        blocks.join(draw_slots(sources, block_words, shards, seed), ["source_no", "block"])
+        blocks.join(slots, ["source_no", "block"])
         .withColumn("words", taken)
         .filter("words > 0")
         .select("shard", "source_no", "slot", "begin", "row", "doc_id", "doc_word", "words")
@@ -205,12 +208,13 @@ def repeat_documents(spark: SparkSession, docs: DataFrame, seed: int = 1) -> Dat
     one rate, that of all their words together.
     """
     luck = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1_000_003)) / 1_000_003.0
-    times = F.floor(F.col("taken") / F.col("size") + luck).cast("int").alias("_times")
+    times = F.floor(F.col("taken") / F.col("size") + luck).cast("int").alias("times")
     together = _taken(spark, docs).filter("size > 0").groupBy("doc_id", "source").agg(F.sum("taken").alias("taken"), F.sum("size").alias("size"))
-    chosen = together.select(F.col("doc_id").alias("_doc_id"), F.col("source").alias("_source"), times).filter("_times > 0")
-    same = (F.col("doc_id") == F.col("_doc_id")) & F.col("source").eqNullSafe(F.col("_source"))
-    copies = docs.filter(F.col("text").rlike(WORD_PATTERN)).join(chosen, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times")))
-    return copies.select(*docs.columns)
+    chosen = together.select(F.col("doc_id").alias("id"), F.col("source").alias("name"), times).filter("times > 0")
+    # As one column, the row cannot clash with the names used here.
+    rows = docs.filter(F.col("text").rlike(WORD_PATTERN)).select(F.struct("*").alias("row"))
+    same = (F.col("row.doc_id") == F.col("id")) & F.col("row.source").eqNullSafe(F.col("name"))
+    return rows.join(chosen, same).select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
 
 
 def mix_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -4,11 +4,15 @@ A document's set is its distinct runs of five words. Documents with equal sets
 form one class from the start, so exact copies never meet each other. Classes
 that agree in a band of sketch registers share a bucket. A bucket first compares
 its members with its smallest id only, so a large group of linked copies costs
-comparisons in proportion to its size. Pairs that this leaves in different
-components are compared in a second round, so no link found by the bands is lost.
-Many texts can be just below the wanted similarity to each other. There the second
-round compares sketches pair by pair, the likely pairs once more by finer sketches,
-and whole texts only for what is left.
+comparisons in proportion to its size.
+
+Members that this leaves in different components may still be linked to each other.
+Many texts can be edits of one text, each just below the wanted similarity to the
+next, so they are not compared pair by pair. Buckets that share members form a family,
+and each member is reduced to its differences from the family's first text. Two
+linked texts have most of their differences in common, so one of the first few,
+in a fixed order, must be the same. Only texts that share such a difference are
+compared. No link found by the bands is lost.
 """
 
 from __future__ import annotations
@@ -30,7 +34,6 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 BAND = 6
 ERRORS_ALLOWED = 5.0
-FINE_REGISTERS = 2048
 
 _PLACES = mix(np.arange(101, 101 + SHINGLE_WORDS, dtype=np.uint64)) | np.uint64(1)
 
@@ -57,7 +60,7 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([*sets, np.zeros(0, np.uint64)]), np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
 
 
-def sketch_documents(docs: DataFrame, registers: int = REGISTERS) -> DataFrame:
+def sketch_documents(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, set_key (equal for equal sets) and registers; both NULL without words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,7 +73,7 @@ def sketch_documents(docs: DataFrame, registers: int = REGISTERS) -> DataFrame:
                 if len(filled):
                     starts = bounds[:-1][filled]
                     sums = [np.add.reduceat(mix(hashes ^ np.uint64(salt)), starts) for salt in (1, 2)]
-                    rows = sketch(hashes, np.append(starts, bounds[-1]), registers)
+                    rows = sketch(hashes, np.append(starts, bounds[-1]))
                     keys[filled] = [k.tobytes() for k in np.stack(sums, axis=1)]
                     sketches[filled] = [r.tobytes() for r in rows]
                 yield pa.RecordBatch.from_arrays(
@@ -124,6 +127,50 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return pairs.mapInArrow(run, "a long, b long")
 
 
+def _differences(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """The first differences of each member (doc_id, label, family) from the text whose id is its family.
+
+    Shingles that only the member has come first, since few others share them, then
+    those that only the family's text has. A row has the member's numbers of shingles
+    and differences, the difference and its place. A row with a NULL difference says that
+    the member is linked to the family's text.
+
+    Linked texts with n shingles in all differ in at most n / 7 of them. So a text of m
+    shingles lacks at most m / 3 differences of its partner and m / 6 if it has fewer
+    differences, and one of that many and one more is in common. If they share none, both are
+    linked to the family's text.
+    """
+    texts = docs.select("doc_id", "text")
+    first = texts.select(F.col("doc_id").alias("family"), F.col("text").alias("first_text"))
+    rows = members.join(texts, "doc_id").join(first, "family").select("family", "doc_id", "label", "text", "first_text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in row_slices(batch):
+                (own, own_bounds), (first, first_bounds) = (shingle_sets(part.column(c)) for c in ("text", "first_text"))
+                found, places, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], []
+                sizes, linked = np.diff(own_bounds), np.zeros(part.num_rows, bool)
+                differences = np.zeros(part.num_rows, np.int64)
+                for k in range(part.num_rows):
+                    a, b = own[own_bounds[k] : own_bounds[k + 1]], first[first_bounds[k] : first_bounds[k + 1]]
+                    order = np.concatenate([np.setdiff1d(a, b, True), np.setdiff1d(b, a, True)])
+                    differences[k] = len(order)
+                    linked[k] = 7 * len(order) <= len(a) + len(b)
+                    found.append(order[: len(a) // 3 + 1])
+                    places.append(np.arange(len(found[-1])))
+                    counts.append(len(found[-1]))
+                # The links to the family's text follow after all differences.
+                at = np.concatenate([np.repeat(np.arange(part.num_rows), counts), np.flatnonzero(linked)])
+                values, ranks = np.concatenate(found).view(np.int64), np.concatenate(places)
+                none = pa.nulls(int(linked.sum()), pa.int64())
+                rows = part.select(["family", "doc_id", "label"]).take(pa.array(at))
+                columns = [pa.array(sizes[at]), pa.array(differences[at]), *(pa.concat_arrays([pa.array(v), none]) for v in (values, ranks))]
+                yield pa.RecordBatch.from_arrays([*rows.columns, *columns], [*rows.schema.names, "n_shingles", "n_differences", "difference", "place"])
+
+    schema = "family long, doc_id long, label long, n_shingles long, n_differences long, difference long, place long"
+    return rows.mapInArrow(run, schema)
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id and kept.
 
@@ -157,12 +204,17 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     placed = members.join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left").select("bucket", "doc_id", "first_id", label)
     split = placed.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high")
     open_members = written(spark, placed.join(split.select("bucket"), "bucket"), "open")
-    left, right = (open_members.select("bucket", F.col("doc_id").alias(s), F.col("label").alias(f"label_{s}"), F.col("first_id").alias(f"f_{s}")) for s in "ab")
-    rest = left.join(right, "bucket").filter("label_a < label_b and a != f_a and b != f_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    likely = written(spark, _likely(rest, classes), "pairs")
-    compared = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    fine = written(spark, sketch_documents(docs.join(compared, "doc_id"), FINE_REGISTERS), "sketches")
-    more = written(spark, _confirmed(written(spark, _likely(likely, fine), "pairs"), docs), "links")
+    families = component_labels(spark, open_members.select(F.col("first_id").alias("a"), F.col("doc_id").alias("b"))).withColumnRenamed("label", "family")
+    members = open_members.select("doc_id", "label").distinct().join(families.withColumnRenamed("id", "doc_id"), "doc_id")
+    differences = written(spark, _differences(members, docs), "differences")
+    to_first = differences.filter("difference is null and doc_id != family").select(F.col("family").alias("a"), F.col("doc_id").alias("b"))
+    few, many = (
+        differences.filter(f"place <= n_shingles div {share}").select("family", "difference", *[F.col(c).alias(f"{c}_{s}") for c in ("doc_id", "label", "n_differences")])
+        for s, share in (("a", 6), ("b", 3))
+    )
+    fewer = "(n_differences_a < n_differences_b or (n_differences_a = n_differences_b and doc_id_a < doc_id_b)) and label_a != label_b"
+    pairs = few.join(many, ["family", "difference"]).filter(fewer).select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
+    more = written(spark, _confirmed(written(spark, _likely(pairs, classes), "pairs"), docs).union(to_first), "links")
     if not more.isEmpty():
         labels = component_labels(spark, links.union(more))
 
@@ -175,6 +227,19 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     )
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with one row of each group of near-duplicates.
+
+    Rows are told apart by numbers of their own, so texts that share a doc_id are
+    judged one by one. Which row of a group stays is not fixed. Documents without words all
+    stay, and so do all columns, whatever their names.
+    """
+    rows = written(spark, docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")), "rows")
+    found = near_duplicates(spark, rows.select(F.col("number").alias("doc_id"), F.col("row.text").alias("text")))
+    dropped = found.filter("not kept").select(F.col("doc_id").alias("number"))
+    return rows.join(dropped, "number", "left_anti").select("row.*")
+
+
 def near_dedupe_documents(spark: SparkSession, root: str) -> DataFrame:
     """Find the near-duplicates among all documents of a table folder."""
     return near_duplicates(spark, read_table(spark, root, "documents"))
