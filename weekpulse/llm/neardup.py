@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weekpulse.catalog import read_table
@@ -127,13 +127,27 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return pairs.mapInArrow(run, "a long, b long")
 
 
+def _families(spark: SparkSession, members: DataFrame) -> DataFrame:
+    """doc_id, label and family of the members of buckets; those that share a bucket have one family, its smallest id.
+
+    Each member first takes the smallest id that leads one of its buckets. Only those
+    few ids are then connected through the buckets, not the members themselves.
+    """
+    lead = F.min("first_id").over(Window.partitionBy("doc_id")).alias("lead")
+    led = written(spark, members.select("bucket", "doc_id", "label", lead), "led")
+    seen = led.select("bucket", "lead").distinct()
+    lowest = seen.groupBy("bucket").agg(F.min("lead").alias("a"), F.max("lead").alias("last")).filter("a != last").drop("last")
+    joined = component_labels(spark, seen.join(lowest, "bucket").select("a", F.col("lead").alias("b")))
+    found = led.select("doc_id", "label", "lead").distinct().join(joined.select(F.col("id").alias("lead"), F.col("label").alias("family")), "lead", "left")
+    return found.select("doc_id", "label", F.coalesce("family", "lead").alias("family"))
+
+
 def _differences(members: DataFrame, docs: DataFrame) -> DataFrame:
     """The first differences of each member (doc_id, label, family) from the text whose id is its family.
 
     Shingles that only the member has come first, since few others share them, then
     those that only the family's text has. A row has the member's numbers of shingles
-    and differences, the difference and its place. A row with a NULL difference says that
-    the member is linked to the family's text.
+    and differences, whether it is linked to the family's text, one difference and its place.
 
     Linked texts with n shingles in all differ in at most n / 7 of them. So a text of m
     shingles lacks at most m / 3 differences of its partner and m / 6 if it has fewer
@@ -159,15 +173,13 @@ def _differences(members: DataFrame, docs: DataFrame) -> DataFrame:
                     found.append(order[: len(a) // 3 + 1])
                     places.append(np.arange(len(found[-1])))
                     counts.append(len(found[-1]))
-                # The links to the family's text follow after all differences.
-                at = np.concatenate([np.repeat(np.arange(part.num_rows), counts), np.flatnonzero(linked)])
-                values, ranks = np.concatenate(found).view(np.int64), np.concatenate(places)
-                none = pa.nulls(int(linked.sum()), pa.int64())
+                at = np.repeat(np.arange(part.num_rows), counts)
                 rows = part.select(["family", "doc_id", "label"]).take(pa.array(at))
-                columns = [pa.array(sizes[at]), pa.array(differences[at]), *(pa.concat_arrays([pa.array(v), none]) for v in (values, ranks))]
-                yield pa.RecordBatch.from_arrays([*rows.columns, *columns], [*rows.schema.names, "n_shingles", "n_differences", "difference", "place"])
+                columns = [sizes[at], differences[at], linked[at], np.concatenate(found).view(np.int64), np.concatenate(places)]
+                yield pa.RecordBatch.from_arrays([*rows.columns, *map(pa.array, columns)], [*rows.schema.names, *names])
 
-    schema = "family long, doc_id long, label long, n_shingles long, n_differences long, difference long, place long"
+    names = ["n_shingles", "n_differences", "linked", "difference", "place"]
+    schema = "family long, doc_id long, label long, n_shingles long, n_differences long, linked boolean, difference long, place long"
     return rows.mapInArrow(run, schema)
 
 
@@ -204,16 +216,20 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     placed = members.join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left").select("bucket", "doc_id", "first_id", label)
     split = placed.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high")
     open_members = written(spark, placed.join(split.select("bucket"), "bucket"), "open")
-    families = component_labels(spark, open_members.select(F.col("first_id").alias("a"), F.col("doc_id").alias("b"))).withColumnRenamed("label", "family")
-    members = open_members.select("doc_id", "label").distinct().join(families.withColumnRenamed("id", "doc_id"), "doc_id")
+    members = _families(spark, open_members)
     differences = written(spark, _differences(members, docs), "differences")
-    to_first = differences.filter("difference is null and doc_id != family").select(F.col("family").alias("a"), F.col("doc_id").alias("b"))
+    to_first = differences.filter("linked and place = 0").select(F.col("family").alias("a"), F.col("doc_id").alias("b"))
+    columns = ["doc_id", "label", "n_shingles", "n_differences", "linked", "place"]
     few, many = (
-        differences.filter(f"place <= n_shingles div {share}").select("family", "difference", *[F.col(c).alias(f"{c}_{s}") for c in ("doc_id", "label", "n_differences")])
+        differences.filter(f"place <= n_shingles div {share}").select("family", "difference", *[F.col(c).alias(f"{c}_{s}") for c in columns])
         for s, share in (("a", 6), ("b", 3))
     )
-    fewer = "(n_differences_a < n_differences_b or (n_differences_a = n_differences_b and doc_id_a < doc_id_b)) and label_a != label_b"
-    pairs = few.join(many, ["family", "difference"]).filter(fewer).select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
+    fewer = "n_differences_a < n_differences_b or (n_differences_a = n_differences_b and doc_id_a < doc_id_b)"
+    # What comes before the first difference in common is not shared, nor is the surplus of what one has after it.
+    apart = "place_a + place_b + abs((n_differences_a - place_a) - (n_differences_b - place_b))"
+    possible = f"({fewer}) and label_a != label_b and not (linked_a and linked_b) and 7 * ({apart}) <= n_shingles_a + n_shingles_b"
+    same = (few["family"] == many["family"]) & (few["difference"] == many["difference"]) & F.expr(possible)
+    pairs = few.join(many, same).select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
     more = written(spark, _confirmed(written(spark, _likely(pairs, classes), "pairs"), docs).union(to_first), "links")
     if not more.isEmpty():
         labels = component_labels(spark, links.union(more))
