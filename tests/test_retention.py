@@ -55,9 +55,10 @@ def _rate(spark, regs, loads, rule=R.ADJACENT):
 
 # (registration, first load, adjacent, year_week)
 WEEK_CASES = [
-    ("2019-12-29 12:00:00", "2020-01-01 12:00:00", 1, 1),
-    ("2020-11-02 12:00:00", "2020-11-02 13:00:00", 0, 0),
-    ("2020-08-24 12:00:00", "2020-09-01 12:00:00", 1, 1),
+    ("2030-05-14 12:00:00", "2030-05-24 12:00:00", 1, 1),
+    ("2030-05-14 12:00:00", "2030-05-19 23:00:00", 0, 0),
+    ("2030-05-14 12:00:00", "2030-05-27 12:00:00", 0, 0),
+    ("2024-12-29 12:00:00", "2025-01-01 12:00:00", 1, 1),
     ("2019-12-30 12:00:00", "2020-01-06 12:00:00", 1, 0),
     ("2020-12-21 12:00:00", "2021-01-01 12:00:00", 1, 0),
     ("2021-01-01 12:00:00", "2021-01-04 12:00:00", 1, 0),
