@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import math
 
+from pyspark.sql import functions as F
+
 from tests.oracle import duck, duck_rows, spark_rows
 from weekpulse import catalog
+from weekpulse.operators.estimates import approx_weekly_active_users
 from weekpulse.operators.model import registration_features, train_and_score
 from weekpulse.plans import estimates as E
 from weekpulse.plans import retention
@@ -75,3 +78,10 @@ def test_classifier_no_worse_than_base_rate_on_held_out(spark, small):
     brier = sum((r.probability - r.app_loaded_status) ** 2 for r in rows) / len(rows)
     baseline = sum((base - r.app_loaded_status) ** 2 for r in rows) / len(rows)
     assert brier <= baseline + 0.01
+
+
+def test_weekly_users_above_the_size_of_a_sketch(spark):
+    rows = spark.range(60_000).select((F.col("id") % 20_000).alias("initiator_id"), F.timestamp_seconds(F.lit(1_900_000_000)).alias("time"))
+    estimate = approx_weekly_active_users(rows, bits=12).first().active_users_estimate
+    assert abs(estimate / 20_000 - 1) < 0.08 and estimate != 20_000
+    assert approx_weekly_active_users(rows).first().active_users_estimate == 20_000

@@ -1,7 +1,7 @@
 """Estimates with stated error bounds, for when exact answers cost too much.
 
-* ``approx_weekly_active_users``: HyperLogLog++ per week, with an exact count
-  for weeks small enough that an estimate would be needlessly wrong.
+* ``approx_weekly_active_users``: one mergeable sketch of ids per week, exact
+  for small weeks.
 * ``approx_quantiles_by_group``: a log-bucket histogram (the DDSketch idea).
   Every value in bucket ``i >= 1`` lies in ``(g^(i-2), g^(i-1)]``, so the bucket's
   representative is within relative error ``alpha`` of any of them, in
@@ -26,30 +26,20 @@ from pyspark.sql import functions as F
 from weekpulse.functions.calendar import week_monday
 from weekpulse.operators.retention import rate_columns, usable, user_next_week_status
 
-# Weeks whose estimate is below this are recounted exactly.
-EXACT_BELOW = 1000
+# A sketch keeps up to 2^16 ids as hashes. It is exact below that, and has a standard error of 0.4% above.
+SKETCH_BITS = 16
 
 
-def approx_weekly_active_users(app_loads: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_weekly_active_users(app_loads: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
     """Estimated distinct loading users per UTC week (``week_start``, ``active_users_estimate``).
 
-    With ``rsd`` = 0.5% relative standard deviation, an estimate is off by more
-    than 2% only at four standard deviations. Weeks estimated below
-    ``EXACT_BELOW`` users are recounted exactly; they are few users by
-    definition, so the recount shuffles little.
+    Each task keeps one sketch per week, and only sketches are shuffled. Weeks with
+    fewer than ``2 ** bits`` users are counted exactly; above, an estimate is off by
+    more than 2% only at five standard deviations.
     """
     weeks = usable(app_loads).select(week_monday("time").alias("week_start"), "initiator_id")
-    estimated = weeks.groupBy("week_start").agg(F.approx_count_distinct("initiator_id", rsd).alias("est"))
-    small = estimated.filter(F.col("est") < EXACT_BELOW).select("week_start")
-    exact = (
-        weeks.join(small, "week_start", "left_semi")
-        .distinct()
-        .groupBy("week_start")
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return estimated.join(exact, "week_start", "left").select(
-        "week_start", F.coalesce(F.col("exact"), F.col("est")).cast("double").alias("active_users_estimate")
-    )
+    users = F.theta_sketch_estimate(F.theta_sketch_agg("initiator_id", bits))
+    return weeks.groupBy("week_start").agg(users.cast("double").alias("active_users_estimate"))
 
 
 def log_bucket(value: Column, gamma: float) -> Column:
