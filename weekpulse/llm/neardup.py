@@ -9,10 +9,10 @@ comparisons in proportion to its size.
 Members that this leaves in different components may still be linked to each other.
 Many texts can be edits of one text, each just below the wanted similarity to the
 next, so they are not compared pair by pair. Buckets that share members form a family,
-and each member is reduced to its differences from the family's first text. Two
-linked texts have most of their differences in common, so one of the first few,
-in a fixed order, must be the same. Only texts that share such a difference are
-compared. No link found by the bands is lost.
+and each member is reduced to its differences from what most of the family has. Two
+linked texts are both close to that centre or have most of their differences in common,
+so one of the few that the fewest others have must be the same. Only texts that share
+such a difference are compared. No link found by the bands is lost.
 """
 
 from __future__ import annotations
@@ -142,45 +142,96 @@ def _families(spark: SparkSession, members: DataFrame) -> DataFrame:
     return found.select("doc_id", "label", F.coalesce("family", "lead").alias("family"))
 
 
-def _differences(members: DataFrame, docs: DataFrame) -> DataFrame:
-    """The first differences of each member (doc_id, label, family) from the text whose id is its family.
+def _usual_shingles(sets: DataFrame) -> DataFrame:
+    """family and its ``usual`` shingles: those that at least an eighth of its members has, and more than one.
 
-    Shingles that only the member has come first, since few others share them, then
-    those that only the family's text has. A row has the member's numbers of shingles
-    and differences, whether it is linked to the family's text, one difference and its place.
+    Each comes with ``rarity``, the number of members on the smaller side, with or without
+    it, and whether most have it. The list of a family is at most eight times as long as an average member.
+    """
+    counts = sets.select("family", F.explode("shingles").alias("shingle")).groupBy("family", "shingle").agg(F.count("*").alias("n"))
+    sizes = sets.groupBy("family").agg(F.count("*").alias("members"))
+    usual = counts.filter("n > 1").join(sizes, "family").filter("8 * n >= members")
+    row = F.struct("shingle", F.least("n", F.col("members") - F.col("n")).alias("rarity"), F.expr("2 * n > members").alias("most"))
+    return usual.groupBy("family").agg(F.collect_list(row).alias("usual"))
+
+
+def _differences(spark: SparkSession, members: DataFrame, docs: DataFrame) -> DataFrame:
+    """Each member's differences from its family's centre, the set of the shingles that most members have.
 
-    Linked texts with n shingles in all differ in at most n / 7 of them. So a text of m
-    shingles lacks at most m / 3 differences of its partner and m / 6 if it has fewer
-    differences, and one of that many and one more is in common. If they share none, both are
-    linked to the family's text.
+    Returns family, doc_id, label, n_shingles, n_differences and ``first``, the differences that
+    the fewest members have; one third of a member's shingles and one more are enough for all comparisons.
     """
-    texts = docs.select("doc_id", "text")
-    first = texts.select(F.col("doc_id").alias("family"), F.col("text").alias("first_text"))
-    rows = members.join(texts, "doc_id").join(first, "family").select("family", "doc_id", "label", "text", "first_text")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in row_slices(batch):
-                (own, own_bounds), (first, first_bounds) = (shingle_sets(part.column(c)) for c in ("text", "first_text"))
-                found, places, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], []
-                sizes, linked = np.diff(own_bounds), np.zeros(part.num_rows, bool)
-                differences = np.zeros(part.num_rows, np.int64)
-                for k in range(part.num_rows):
-                    a, b = own[own_bounds[k] : own_bounds[k + 1]], first[first_bounds[k] : first_bounds[k + 1]]
-                    order = np.concatenate([np.setdiff1d(a, b, True), np.setdiff1d(b, a, True)])
-                    differences[k] = len(order)
-                    linked[k] = 7 * len(order) <= len(a) + len(b)
-                    found.append(order[: len(a) // 3 + 1])
-                    places.append(np.arange(len(found[-1])))
-                    counts.append(len(found[-1]))
-                at = np.repeat(np.arange(part.num_rows), counts)
-                rows = part.select(["family", "doc_id", "label"]).take(pa.array(at))
-                columns = [sizes[at], differences[at], linked[at], np.concatenate(found).view(np.int64), np.concatenate(places)]
-                yield pa.RecordBatch.from_arrays([*rows.columns, *map(pa.array, columns)], [*rows.schema.names, *names])
-
-    names = ["n_shingles", "n_differences", "linked", "difference", "place"]
-    schema = "family long, doc_id long, label long, n_shingles long, n_differences long, linked boolean, difference long, place long"
-    return rows.mapInArrow(run, schema)
+                hashes, bounds = shingle_sets(part.column("text"))
+                lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(hashes.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([*part.select(kept).columns, lists], [*kept, "shingles"])
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own, usual = batch.column("shingles"), batch.column("usual")
+            own_at, usual_at = own.offsets.to_numpy(), usual.offsets.to_numpy()
+            hashes = own.values.to_numpy()
+            shingle, rarity, most = (usual.values.field(k).to_numpy(zero_copy_only=False) for k in range(3))
+            first, counts = [], np.zeros(batch.num_rows, np.int64)
+            for k in range(batch.num_rows):
+                mine, at = hashes[own_at[k] : own_at[k + 1]], slice(usual_at[k], usual_at[k + 1])
+                other = np.isin(shingle[at], mine) != most[at]
+                rare = np.setdiff1d(mine, shingle[at], True)
+                found = np.concatenate([rare, shingle[at][other]])
+                order = np.lexsort([found, np.concatenate([np.zeros(len(rare), np.int64), rarity[at][other]])])
+                counts[k] = len(found)
+                first.append(found[order[: len(mine) // 3 + 1]])
+            columns = [pa.array(np.diff(own_at).astype(np.int64)), pa.array(counts), pa.array(first, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([*batch.select(kept).columns, *columns], [*kept, "n_shingles", "n_differences", "first"])
+
+    kept = ["family", "doc_id", "label"]
+    schema = "family long, doc_id long, label long"
+    texts = members.join(docs.select("doc_id", "text"), "doc_id").select(*kept, "text")
+    sets = written(spark, texts.mapInArrow(shingled, f"{schema}, shingles array<long>"), "sets")
+    known = sets.join(written(spark, _usual_shingles(sets), "usual"), "family", "left")
+    none = F.array().cast("array<struct<shingle:long,rarity:long,most:boolean>>")
+    rows = known.select(*kept, "shingles", F.coalesce("usual", none).alias("usual"))
+    return written(spark, rows.mapInArrow(compared, f"{schema}, n_shingles long, n_differences long, first array<long>"), "differences")
+
+
+def _family_pairs(spark: SparkSession, differences: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Links within families that need no check, and the other pairs (a, b) that may be linked.
+
+    Two texts of m and n shingles are linked if they differ in at most (m + n) / 7. Call a text's
+    differences from the centre less m / 7 its ``reach`` (held times 7). If two reaches add up to
+    0 or less, the texts are linked, whatever they share. So a family's text of least reach is linked
+    to both texts of every such pair, and these links stand for all of them.
+
+    Any other linked texts share a difference. Before the first one they share, the text of less
+    reach has at most m / 7 others and its partner at most n / 3.
+    """
+    reach = F.expr("7 * n_differences - n_shingles").alias("reach")
+    near = differences.groupBy("family").agg(F.min(F.struct(reach, "doc_id")).alias("nearest"))
+    placed = written(
+        spark,
+        differences.join(near, "family").withColumn("reach", reach).withColumn("linked", F.expr("reach + nearest.reach <= 0")),
+        "placed",
+    )
+    sure = placed.filter("linked and doc_id != nearest.doc_id").select(F.col("nearest.doc_id").alias("a"), F.col("doc_id").alias("b"))
+
+    columns = ["doc_id", "label", "n_shingles", "n_differences", "reach", "linked", "place", "before"]
+    steps = "transform(first, (d, i) -> named_struct('place', i, 'difference', d, 'before', get(first, i - 1)))"
+    exploded = placed.select("family", "doc_id", "label", "n_shingles", "n_differences", "reach", "linked", F.expr(f"inline({steps})"))
+    few, many = (
+        exploded.filter(f"place <= n_shingles div {share}").select("family", "difference", *[F.col(c).alias(f"{c}_{s}") for c in columns])
+        for s, share in (("a", 7), ("b", 3))
+    )
+    less = "(reach_a < reach_b or (reach_a = reach_b and doc_id_a < doc_id_b))"
+    # What comes before the first difference in common is not shared, nor is the surplus of what one has after it.
+    apart = "place_a + place_b + abs((n_differences_a - place_a) - (n_differences_b - place_b))"
+    # Differences in a row that both have would give the same pair again.
+    again = "coalesce(before_a = before_b, false)"
+    possible = f"{less} and label_a != label_b and not (linked_a and linked_b) and not {again} and 7 * ({apart}) <= n_shingles_a + n_shingles_b"
+    same = (few["family"] == many["family"]) & (few["difference"] == many["difference"]) & F.expr(possible)
+    return sure, few.join(many, same).select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -217,20 +268,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     split = placed.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high")
     open_members = written(spark, placed.join(split.select("bucket"), "bucket"), "open")
     members = _families(spark, open_members)
-    differences = written(spark, _differences(members, docs), "differences")
-    to_first = differences.filter("linked and place = 0").select(F.col("family").alias("a"), F.col("doc_id").alias("b"))
-    columns = ["doc_id", "label", "n_shingles", "n_differences", "linked", "place"]
-    few, many = (
-        differences.filter(f"place <= n_shingles div {share}").select("family", "difference", *[F.col(c).alias(f"{c}_{s}") for c in columns])
-        for s, share in (("a", 6), ("b", 3))
-    )
-    fewer = "n_differences_a < n_differences_b or (n_differences_a = n_differences_b and doc_id_a < doc_id_b)"
-    # What comes before the first difference in common is not shared, nor is the surplus of what one has after it.
-    apart = "place_a + place_b + abs((n_differences_a - place_a) - (n_differences_b - place_b))"
-    possible = f"({fewer}) and label_a != label_b and not (linked_a and linked_b) and 7 * ({apart}) <= n_shingles_a + n_shingles_b"
-    same = (few["family"] == many["family"]) & (few["difference"] == many["difference"]) & F.expr(possible)
-    pairs = few.join(many, same).select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
-    more = written(spark, _confirmed(written(spark, _likely(pairs, classes), "pairs"), docs).union(to_first), "links")
+    sure, pairs = _family_pairs(spark, _differences(spark, members, docs))
+    more = written(spark, _confirmed(written(spark, _likely(pairs, classes), "pairs"), docs).union(sure), "links")
     if not more.isEmpty():
         labels = component_labels(spark, links.union(more))
 
