@@ -8,7 +8,8 @@ word, while its hidden part keeps a fixed size.
 
 Baum-Welch training runs as Spark passes over all training texts: each task adds
 up expected counts, and their sums give the next parameters. Scoring uses the
-forward recursion over each whole text, scaled at every step.
+forward recursion over each whole text, scaled at every step. Long texts are worked
+on in pieces side by side, joined exactly, so results do not depend on how they are cut.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ OWN_CLASSES = 2_000
 SHARED_CLASSES = 1_024
 HEAD_WORDS = 60_000
 ROUNDS = 4
-SEGMENT = 128
+PIECE = 512
 END = np.uint64(0x0E9D)
 
 
@@ -82,71 +83,131 @@ class Model:
         return np.where(known, self.head_class[at], OWN_CLASSES + shared)
 
 
-def _steps(bounds: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
-    """Step t of all sequences at once, the longest first: token positions, and how many sequences still run."""
-    lengths = np.diff(bounds)
-    order = np.argsort(-lengths, kind="stable")
-    starts, lengths = bounds[:-1][order], lengths[order]
-    running = np.searchsorted(-lengths, -np.arange(lengths[0] if len(lengths) else 0), "left")
-    for t, n in enumerate(running.tolist()):
-        yield starts[:n] + t, n
+@dataclass
+class Pieces:
+    """Texts cut into pieces that run side by side; ``text`` and ``nth`` say which piece of which text each is."""
+
+    starts: np.ndarray
+    lengths: np.ndarray
+    text: np.ndarray
+    nth: np.ndarray
+
+    def steps(self) -> Iterator[tuple[np.ndarray, int]]:
+        """Step t of all pieces at once: token positions, and how many pieces still run. Pieces go from long to short."""
+        running = np.searchsorted(-self.lengths, -np.arange(self.lengths[0] if len(self.lengths) else 0), "left")
+        for t, n in enumerate(running.tolist()):
+            yield self.starts[:n] + t, n
+
+    def take(self, rows: np.ndarray | slice) -> Pieces:
+        return Pieces(self.starts[rows], self.lengths[rows], self.text[rows], self.nth[rows])
+
+
+def _pieces(bounds: np.ndarray, longest: int) -> Pieces:
+    sizes = np.diff(bounds)
+    counts = -(-sizes // longest)
+    text = np.repeat(np.arange(len(sizes)), counts)
+    nth = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
+    lengths = np.minimum(longest, sizes[text] - nth * longest)
+    every = Pieces(bounds[:-1][text] + nth * longest, lengths, text, nth)
+    return every.take(np.argsort(-lengths, kind="stable"))
 
 
-def forward_log10(model: Model, classes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def _borders(model: Model, classes: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
+    """What the rest of its text tells each piece: the states before it, and the weights of the states at its end.
+
+    States before the first piece of a text are 0. Each piece of a long text becomes one
+    matrix from states before to states after it, so pieces are joined exactly.
+    """
+    before, after = np.zeros((len(pieces.text), STATES)), np.ones((len(pieces.text), STATES))
+    parts = np.flatnonzero(np.isin(pieces.text, pieces.text[pieces.nth > 0]))
+    if not len(parts):
+        return before, after
+    through = np.tile(np.eye(STATES), (len(parts), 1, 1))
+    for t, (at, n) in enumerate(pieces.take(parts).steps()):
+        moved = (through[:n].reshape(-1, STATES) @ model.moves).reshape(n, STATES, STATES) if t else through[:n]
+        moved = moved * model.emits[classes[at]][:, None, :]
+        through[:n] = moved / moved.sum(axis=(1, 2), keepdims=True)
+    by_place = np.lexsort([pieces.text[parts], pieces.nth[parts]])
+    rounds = np.split(by_place, np.flatnonzero(np.diff(pieces.nth[parts][by_place])) + 1)
+    for here, following in zip(rounds, rounds[1:]):
+        here = here[np.isin(pieces.text[parts[here]], pieces.text[parts[following]])]
+        into = before[parts[here]] @ model.moves if pieces.nth[parts[here[0]]] else np.tile(model.start, (len(here), 1))
+        left = np.einsum("ni,nij->nj", into, through[here])
+        before[parts[following]] = left / left.sum(axis=1, keepdims=True)
+    for here, following in zip(rounds[-2::-1], rounds[:0:-1]):
+        here = here[np.isin(pieces.text[parts[here]], pieces.text[parts[following]])]
+        seen = np.einsum("nij,nj->ni", through[following], after[parts[following]]) @ model.moves.T
+        after[parts[here]] = seen / seen.sum(axis=1, keepdims=True)
+    return before, after
+
+
+def _entering(model: Model, pieces: Pieces, before: np.ndarray) -> np.ndarray:
+    """Chances of the states at each piece's first token, before that token is seen."""
+    return np.where(pieces.nth[:, None] > 0, before @ model.moves, model.start)
+
+
+def forward_log10(model: Model, classes: np.ndarray, bounds: np.ndarray, longest: int = PIECE) -> np.ndarray:
     """log10 probability of each sequence of classes, by the scaled forward recursion."""
-    order = np.argsort(-np.diff(bounds), kind="stable")
-    total = np.zeros(len(bounds) - 1)
-    state = np.tile(model.start, (len(total), 1))
-    for t, (at, n) in enumerate(_steps(bounds)):
+    pieces = _pieces(bounds, longest)
+    state = _entering(model, pieces, _borders(model, classes, pieces)[0])
+    total = np.zeros(len(state))
+    for t, (at, n) in enumerate(pieces.steps()):
         state = (state[:n] @ model.moves if t else state[:n]) * model.emits[classes[at]]
         scale = state.sum(axis=1)
         total[:n] += np.log10(scale)
         state /= scale[:, None]
-    out = np.empty(len(total))
-    out[order] = total
-    return out
+    return np.bincount(pieces.text, total, len(bounds) - 1)
 
 
-def expected_counts(model: Model, classes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Expected starts, moves and emissions over sequences, by the forward and backward recursions."""
-    steps = list(_steps(bounds))
+def expected_counts(
+    model: Model, classes: np.ndarray, bounds: np.ndarray, longest: int = PIECE, together: int = 2_000
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Expected starts, moves and emissions over whole sequences, by the forward and backward recursions.
+
+    At most ``together`` pieces keep the states of all their tokens in memory at a time.
+    """
     starts, moves, emits = np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros_like(model.emits)
-    ahead, scales = [], []
-    state = np.tile(model.start, (len(bounds) - 1, 1))
-    for t, (at, n) in enumerate(steps):
-        state = (state[:n] @ model.moves if t else state[:n]) * model.emits[classes[at]]
-        scales.append(state.sum(axis=1)[:, None])
-        state = state / scales[-1]
-        ahead.append(state)
-    back = np.ones((0, STATES))
-    weights, places = [], []
-    for t in range(len(steps) - 1, -1, -1):
-        at, n = steps[t]
-        back = np.concatenate([back, np.ones((n - len(back), STATES))])
-        weights.append(ahead[t] * back)
-        places.append(classes[at])
-        seen = model.emits[classes[at]] * back / scales[t]
-        if t:
-            moves += ahead[t - 1][:n].T @ seen
+    every = _pieces(bounds, longest)
+    all_before, all_after = _borders(model, classes, every)
+    for first in range(0, len(every.text), together):
+        rows = slice(first, first + together)
+        pieces, before, after = every.take(rows), all_before[rows], all_after[rows]
+        steps = list(pieces.steps())
+        ahead, scales = [], []
+        state = _entering(model, pieces, before)
+        for t, (at, n) in enumerate(steps):
+            state = (state[:n] @ model.moves if t else state[:n]) * model.emits[classes[at]]
+            scales.append(state.sum(axis=1)[:, None])
+            state = state / scales[-1]
+            ahead.append(state)
+        back = np.ones((0, STATES))
+        weights, places = [], []
+        for t in range(len(steps) - 1, -1, -1):
+            at, n = steps[t]
+            ending = slice(len(back), n)
+            last = after[ending] / (ahead[t][ending] * after[ending]).sum(axis=1, keepdims=True)
+            back = np.concatenate([back, last])
+            weights.append(ahead[t] * back)
+            places.append(classes[at])
+            seen = model.emits[classes[at]] * back / scales[t]
+            moves += (ahead[t - 1][:n] if t else before).T @ seen
             back = seen @ model.moves.T
-    if steps:
-        starts = weights[-1].sum(axis=0)
+        starts += weights[-1][pieces.nth == 0].sum(axis=0)
         weight, place = np.concatenate(weights), np.concatenate(places)
         for k in range(STATES):
-            emits[:, k] = np.bincount(place, weight[:, k], len(emits))
+            emits[:, k] += np.bincount(place, weight[:, k], len(emits))
     return starts, moves * model.moves, emits
 
 
 def _expect(docs: DataFrame, model: Model) -> np.ndarray:
-    """One Baum-Welch pass: expected counts of all texts, summed by Spark. Long texts count in segments."""
+    """One Baum-Welch pass: expected counts of all texts, summed by Spark."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(STATES + STATES * STATES + model.emits.size)
         for batch in batches:
             for part in row_slices(batch, max_bytes=2 << 20):
                 tokens, shared, bounds = _tokens(part.column("text"))
-                cuts = np.union1d(bounds, np.arange(0, len(tokens), SEGMENT))
-                counts = expected_counts(model, model.classes(*model.find(tokens), shared), cuts)
+                counts = expected_counts(model, model.classes(*model.find(tokens), shared), bounds)
                 total += np.concatenate([c.ravel() for c in counts])
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["at", "n"])
 
