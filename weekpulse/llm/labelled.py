@@ -19,10 +19,11 @@ def is_held_out(doc_id: str = "doc_id") -> Column:
 def training_rows(
     spark: SparkSession, docs: DataFrame, labels: DataFrame, label: str, max_rows: int = MAX_TRAINING_ROWS
 ) -> DataFrame:
-    """text and label (0 or 1) of at most ``max_rows`` labelled documents that are not held out.
+    """place, text and label (0 or 1) of at most ``max_rows`` labelled documents that are not held out.
 
     The ones with the smallest hashes of their ids are taken, so reruns agree.
-    Only their ids are small enough to be sent to every task.
+    Only their ids are small enough to be sent to every task. ``place`` is a hash to sort
+    them by, for training that depends on the order.
     """
     chosen = (
         labels.filter(F.col(label).isin(0, 1) & ~is_held_out())
@@ -30,4 +31,6 @@ def training_rows(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_rows)
     )
-    return docs.select("doc_id", "text").join(F.broadcast(written(spark, chosen, "chosen")), "doc_id").select("text", "label")
+    return docs.select("doc_id", "text").join(F.broadcast(written(spark, chosen, "chosen")), "doc_id").select(
+        F.xxhash64("doc_id", "text").alias("place"), "text", "label"
+    )

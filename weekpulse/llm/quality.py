@@ -73,11 +73,11 @@ def _sparse_texts(docs: DataFrame) -> DataFrame:
                     buckets.append(distinct.astype(np.int32))
                     shares.append((counts / len(every)).astype(np.float32))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("label"), pa.array(buckets, pa.list_(pa.int32())), pa.array(shares, pa.list_(pa.float32()))],
-                    ["label", "buckets", "shares"],
+                    [part.column("place"), part.column("label"), pa.array(buckets, pa.list_(pa.int32())), pa.array(shares, pa.list_(pa.float32()))],
+                    ["place", "label", "buckets", "shares"],
                 )
 
-    return docs.mapInArrow(run, "label int, buckets array<int>, shares array<float>")
+    return docs.mapInArrow(run, "place long, label int, buckets array<int>, shares array<float>")
 
 
 def descend(texts: list[tuple[np.ndarray, np.ndarray, int]], epochs: int = EPOCHS, rate: float = 2.0, seed: int = 1) -> np.ndarray:
@@ -108,7 +108,8 @@ def descend(texts: list[tuple[np.ndarray, np.ndarray, int]], epochs: int = EPOCH
 def train(spark: SparkSession, docs: DataFrame, labels: DataFrame, label: str = "quality", max_rows: int = MAX_TRAINING_ROWS) -> np.ndarray:
     """Fit on at most ``max_rows`` labelled documents that are not held out.
 
-    The sample has a fixed size, so one task trains. Without labelled rows every
+    The sample has a fixed size, so one task trains, in an order that does not depend on
+    how the documents are partitioned. Without labelled rows every
     document scores 0.5.
     """
 
@@ -121,7 +122,7 @@ def train(spark: SparkSession, docs: DataFrame, labels: DataFrame, label: str =
         yield pa.RecordBatch.from_arrays([pa.array([weights.tobytes()])], ["weights"])
 
     sample = written(spark, _sparse_texts(training_rows(spark, docs, labels, label, max_rows)), "features")
-    models = sample.coalesce(1).mapInArrow(run, "weights binary").collect()
+    models = sample.coalesce(1).sortWithinPartitions("place", "label").mapInArrow(run, "weights binary").collect()
     return np.frombuffer(bytes(models[0][0]), "<f4") if models else np.zeros(1 << BUCKET_BITS, np.float32)
 
 
