@@ -12,6 +12,8 @@ without a fraction.
 from __future__ import annotations
 
 import json
+import math
+import re
 from collections.abc import Iterator
 from typing import Any
 
@@ -24,14 +26,33 @@ from weekpulse.llm.stages import written
 _NEEDS = r'"\$result"\s*:\s*"([^"]*)"'
 _ID = ["conv_id", "call_id"]
 _CALL = [*_ID, "nth"]
+_LONE_SURROGATE = re.compile("[\ud800-\udfff]")
 _KINDS: dict[str, tuple[type, ...]] = {
     "object": (dict,), "array": (list,), "string": (str,), "boolean": (bool,), "null": (type(None),),
-    "number": (int, float), "integer": (int,),
+    "number": (int, float), "integer": (int, float),
 }
 
 
+def _finite(text: str) -> float:
+    value = float(text)
+    if not math.isfinite(value):
+        raise ValueError(f"number out of range: {text}")
+    return value
+
+
+def read_json(text: str) -> Any:
+    """Parse JSON; raises ValueError for anything else, such as NaN, and for numbers too large for a double."""
+    return json.loads(text, parse_float=_finite, parse_constant=_finite)
+
+
+def _is_kind(value: Any, kind: str) -> bool:
+    if kind in ("number", "integer") and isinstance(value, bool):
+        return False
+    return isinstance(value, _KINDS[kind]) and (kind != "integer" or value == int(value))
+
+
 def canonical(value: Any) -> str:
-    """One spelling for equal JSON values."""
+    """One spelling for equal JSON values; halves of surrogate pairs stay escaped, since UTF-8 has none."""
 
     def plain(x: Any) -> Any:
         if isinstance(x, dict):
@@ -40,19 +61,24 @@ def canonical(value: Any) -> str:
             return [plain(v) for v in x]
         return int(x) if isinstance(x, float) and x.is_integer() and abs(x) < 2**53 else x
 
-    return json.dumps(plain(value), sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    text = json.dumps(plain(value), sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return _LONE_SURROGATE.sub(lambda half: f"\\u{ord(half[0]):04x}", text)
 
 
-def schema_errors(value: Any, schema: dict, path: str = "$") -> list[str]:
+def schema_errors(value: Any, schema: dict | bool, path: str = "$") -> list[str]:
     """What breaks the schema; knows type, enum, minimum, maximum, required, properties, additionalProperties and items.
 
-    A reference to another call's result fits every schema.
+    A reference to another call's result fits every schema. A type may be a list of
+    types; ``true`` allows every value and ``false`` none.
     """
     if isinstance(value, dict) and set(value) == {"$result"}:
         return []
-    kind = schema.get("type")
-    if kind and (not isinstance(value, _KINDS[kind]) or (isinstance(value, bool) and kind in ("number", "integer"))):
-        return [f"{path}: not of type {kind}"]
+    if isinstance(schema, bool):
+        return [] if schema else [f"{path}: not allowed"]
+    kind = schema.get("type", [])
+    kinds = [kind] if isinstance(kind, str) else kind
+    if kinds and not any(_is_kind(value, k) for k in kinds):
+        return [f"{path}: not of type {' or '.join(kinds)}"]
     errors = []
     if "enum" in schema and value not in schema["enum"]:
         errors.append(f"{path}: not an allowed value")
@@ -158,7 +184,8 @@ def format_chats(spark: SparkSession, messages: DataFrame, calls: DataFrame, res
     tool, arguments (JSON); ``results`` conv_id, call_id, result and, where chats use
     identifiers again, turn; ``tools`` tool and schema (JSON). Rows in order of turn,
     depth (a message has -1) and call_id form the conversation. Status of a call is
-    ``ok``, ``no_result``, ``bad_json``, ``unknown_tool``, ``invalid`` or ``circular``;
+    ``ok``, ``no_result``, ``bad_json`` (also nested too deeply, or with numbers beyond a
+    double), ``unknown_tool``, ``bad_schema`` (the tool's), ``invalid`` or ``circular``;
     of a message ``ok``. A result that no call is left for has a row of its own with
     status ``no_call``. Equal rows of calls with an identifier, and of results, count
     once. NULL texts and ids are written as null; calls without an identifier have no
@@ -197,11 +224,15 @@ def _serialised(row: dict) -> tuple[str, str]:
         return "no_call", canonical({"role": "tool", "tool_call": {"id": row["call_id"]}, "result": row["result"]})
     record = {"role": "assistant", "tool_call": {"id": row["call_id"], "name": row["tool"]}, "result": row["result"]}
     try:
-        arguments = json.loads(row["arguments"] or "")
-    except ValueError:
+        arguments = read_json(row["arguments"] or "")
+        canonical([[[arguments]]])
+    except (ValueError, RecursionError):
         return "bad_json", canonical(record | {"raw_arguments": row["arguments"]})
     record["tool_call"]["arguments"] = arguments
-    errors = schema_errors(arguments, json.loads(row["schema"])) if row["schema"] else []
+    try:
+        errors = schema_errors(arguments, read_json(row["schema"])) if row["schema"] else []
+    except (ValueError, TypeError, KeyError, AttributeError, RecursionError):
+        return "bad_schema", canonical(record)
     if errors:
         record["errors"] = errors
     status = (
