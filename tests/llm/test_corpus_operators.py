@@ -186,7 +186,7 @@ def test_page_text(spark):
     plain = f"<div class='site-header'>Menu</div><div id=content><p>{long}<p>{long}</div><div class=comments><p>{long}</div><script>'<p>no</p>'</script>"
     rows = [(k, None, page) for k, page in enumerate([ordinary] * 30 + [plain, "<p", "", None])]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
-    text = {r.page_id: r.text for r in htmltext.extract_text(pages, htmltext.train(pages)).collect()}
+    text = {r.page_id: r.text for r in htmltext.extract_text(pages, htmltext.train(spark, pages)).collect()}
     assert text[0] == f"A&B {long}End of it."
     assert text[30] == (long * 2).strip()
     assert text[31] == text[32] == text[33] == ""

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekpulse.catalog import read_table
+from weekpulse.llm.stages import written
 
 MAX_TRAINING_PAGES = 800
 EPOCHS = 8
@@ -31,6 +32,8 @@ EPOCHS = 8
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[|\]\]>|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>", re.S
 )
+#: Markup that may run to the end of a page without a closing mark.
+_UNENDED = re.compile(r"<!\[CDATA\[()()()|<!--.*()()()|<[!?].*()()()", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -98,13 +101,22 @@ def _kind(tag: str, attributes: str) -> tuple[bool, bool]:
 
 
 def _markup(page: str) -> Iterator[re.Match]:
-    """Tags and other markup in page order; a ``<`` in a script or the like is none."""
-    match = _MARKUP.search(page)
-    while match:
+    """Tags and other markup in page order; a ``<`` in a script or the like is none.
+
+    No tag is looked for after the last ``>``, so many unclosed tags cost no more than others.
+    """
+    last = page.rfind(">") + 1
+    pattern, at = _MARKUP, 0
+    while match := pattern.search(page, at, last):
+        if match[0].startswith("<!--") and (len(match[0]) < 7 or not match[0].endswith("-->")):
+            match = _MARKUP.match(page, match.start())
         yield match
+        at = match.end()
         tag = (match[2] or "").lower()
         plain = tag in _CLOSING and not match[1] and not match[3].endswith("/")
-        match = (_CLOSING[tag] if plain else _MARKUP).search(page, match.end())
+        pattern = _CLOSING[tag] if plain else _MARKUP
+    if pattern is _MARKUP:
+        yield from _UNENDED.finditer(page, max(at, last))
 
 
 def leaf_blocks(page: str | None) -> list[Block]:
@@ -271,24 +283,31 @@ STARTING_FIELD = Field(
 )
 
 
-def train(pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> Field:
-    """Fit on at most ``max_pages`` pages that name their article, those with the smallest hashes of their ids."""
-    named = F.lower("html").rlike(r"<(article|main)[\s>]")
-    chosen = pages.filter(named).select("page_id", "html").orderBy(F.xxhash64("page_id"), "page_id").limit(max_pages)
+def train(spark: SparkSession, pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> Field:
+    """Fit on at most ``max_pages`` pages that name their article, those with the smallest hashes of their ids.
+
+    Ids are chosen first, so only the chosen pages are moved. Of pages with one id, one is used.
+    """
+    named = pages.filter(F.lower("html").rlike(r"<(article|main)[\s>]")).select("page_id", "html")
+    ids = named.select("page_id").distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(max_pages)
+    ids = F.broadcast(written(spark, ids, "chosen"))
+    chosen = named.join(ids, "page_id").groupBy("page_id").agg(F.min("html").alias("html"))
 
     hidden = ((False, False), (True, False), (True, True))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for page in batch.column("html"):
+            for place, page in zip(batch.column("place").to_pylist(), batch.column("html")):
                 blocks = leaf_blocks(page.as_py())
                 labels = [int(b.article and not b.around) for b in blocks]
-                rows += [{"features": block_features(blocks, *hide), "labels": labels} for hide in hidden if any(labels)]
-            kinds = [("features", pa.list_(pa.list_(pa.int32()))), ("labels", pa.list_(pa.int32()))]
+                rows += [{"place": place, "features": block_features(blocks, *hide), "labels": labels} for hide in hidden if any(labels)]
+            kinds = [("place", pa.int64()), ("features", pa.list_(pa.list_(pa.int32()))), ("labels", pa.list_(pa.int32()))]
             yield pa.RecordBatch.from_pylist(rows, schema=pa.schema(kinds))
 
-    labelled = chosen.mapInArrow(run, "features array<array<int>>, labels array<int>").collect()
+    rows = chosen.select(F.xxhash64("page_id").alias("place"), "html")
+    labelled = rows.mapInArrow(run, "place long, features array<array<int>>, labels array<int>").collect()
+    labelled.sort(key=lambda r: r["place"])
     return fit([(r["features"], r["labels"]) for r in labelled]) if labelled else STARTING_FIELD
 
 
@@ -317,4 +336,4 @@ def extract_text(pages: DataFrame, field: Field) -> DataFrame:
 def extract_pages(spark: SparkSession, root: str) -> DataFrame:
     """Train on a table folder's pages and extract the main text of all of them."""
     pages = read_table(spark, root, "pages")
-    return extract_text(pages, train(pages))
+    return extract_text(pages, train(spark, pages))
