@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.oracle import spark_rows
 from weekpulse import catalog
-from weekpulse.operators.loglines import redelivered_lines
+from weekpulse.operators.loglines import quarantine_reasons, redelivered_lines
 from weekpulse.operators.retention import next_week_rate, user_next_week_status
 from weekpulse.sources import eventlog as L
 from weekpulse.streaming import loglines as S
@@ -62,6 +62,19 @@ def test_counts_and_dedup_match_batch(spark, tiny, workdir):
     assert all(kept[t] == i for t, i in repeated.items())
 
 
+def test_quarantine_table_has_each_line_once_after_restarts(spark, odd, workdir):
+    feed, checkpoint, table = workdir("feed"), workdir("ck"), workdir("quarantine")
+    lines, rest = _feed_in_two_parts(spark, odd, feed)
+    for more in (rest, None, None):
+        S.start_quarantine_lines(S.landed_lines_stream(spark, feed), table, checkpoint, available_now=True).awaitTermination()
+        if more is not None:
+            more.write.mode("append").parquet(feed)
+    got = S.read_quarantine_lines(spark, table)
+    assert got.columns == ["line_id", "file_name", "line_no", "landed_at", "reason", "line"]
+    batch = quarantine_reasons(lines, keep=("landed_at",))
+    assert sorted(spark_rows(got), key=str) == sorted(spark_rows(batch), key=str) != []
+
+
 def test_status_updates_agree_with_batch_statuses(spark, small, workdir):
     feed = workdir("feed")
     lines = catalog.log_lines(spark, small)

@@ -153,8 +153,8 @@ def log_file_inventory(lines: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_reasons(lines: DataFrame) -> DataFrame:
-    """Lines set aside, with the first reason that applies.
+def quarantine_reasons(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Lines set aside, with the first reason that applies and the further columns in ``keep``.
 
     ``blank``; ``malformed`` (not exactly one JSON object); ``no_event`` (the
     event key absent or not a string); ``event_variant`` (not a known name, but
@@ -170,7 +170,7 @@ def quarantine_reasons(lines: DataFrame) -> DataFrame:
         .when(J.string_value("line", "event", event).isNull(), F.lit("no_event"))
         .when(_canonical_event(event).isNotNull(), F.lit("event_variant"))
     )
-    out = typed.select(*LOCATION, reason.alias("reason"), "line")
+    out = typed.select(*LOCATION, *keep, reason.alias("reason"), "line")
     return out.filter(F.col("reason").isNotNull())
 
 

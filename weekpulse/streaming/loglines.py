@@ -32,6 +32,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from weekpulse.functions import jsonline as J
 from weekpulse.operators import retention as R
+from weekpulse.operators.loglines import quarantine_reasons
 from weekpulse.plans.jobs import read_parsed_tables, write_parsed_tables
 from weekpulse.schema import APP_LOADED, LOG_LINE_SCHEMA, REGISTERED
 from weekpulse.sources import eventlog as L
@@ -101,6 +102,22 @@ def read_event_split(spark: SparkSession, registered_path: str, app_loaded_path:
     return read_parsed_tables(spark, registered_path, app_loaded_path)
 
 
+# Quarantined lines ---------------------------------------------------------------
+
+
+def start_quarantine_lines(lines: DataFrame, table_path: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Append the lines that the parse sets aside, with reason and landing time, as files land.
+
+    A line's reason depends on the line alone, so the job keeps no state, and the
+    table holds each line once however the feed is cut into micro-batches.
+    """
+    return _start(quarantine_reasons(lines, keep=("landed_at",)), _append_changes(table_path), checkpoint, "append", available_now)
+
+
+def read_quarantine_lines(spark: SparkSession, table_path: str) -> DataFrame:
+    return spark.read.parquet(table_path).select("line_id", "file_name", "line_no", "landed_at", "reason", "line")
+
+
 # Per-user first events -----------------------------------------------------------
 
 
@@ -303,7 +320,7 @@ def main(argv: list[str] | None = None) -> int:
     import argparse
 
     parser = argparse.ArgumentParser(prog="weekpulse.streaming.loglines", description=main.__doc__)
-    parser.add_argument("job", choices=["split", "first-seen", "hourly", "dedup", "status"])
+    parser.add_argument("job", choices=["split", "first-seen", "hourly", "dedup", "quarantine", "status"])
     parser.add_argument("feed", help="folder receiving Parquet files of landed log-line rows")
     parser.add_argument("checkpoint", help="checkpoint folder on shared storage")
     parser.add_argument("outputs", nargs="+", help="output table folder(s); split takes registered and app_loaded")
@@ -322,6 +339,7 @@ def main(argv: list[str] | None = None) -> int:
             "first-seen": start_first_seen_state,
             "hourly": start_hourly_event_counts,
             "dedup": start_dedup_lines,
+            "quarantine": start_quarantine_lines,
         }.get(args.job)
         if start is None:
             query = start_status_updates(lines, args.outputs[0], args.checkpoint, available_now=args.available_now)
