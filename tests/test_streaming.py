@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
 from tests.oracle import spark_rows
 from weekpulse import catalog
 from weekpulse.operators.loglines import quarantine_reasons, redelivered_lines
 from weekpulse.operators.retention import next_week_rate, user_next_week_status
+from weekpulse.schema import LOG_LINE_SCHEMA
 from weekpulse.sources import eventlog as L
 from weekpulse.streaming import loglines as S
 
@@ -75,7 +78,41 @@ def test_quarantine_table_has_each_line_once_after_restarts(spark, odd, workdir)
     assert sorted(spark_rows(got), key=str) == sorted(spark_rows(batch), key=str) != []
 
 
-def test_status_updates_agree_with_batch_statuses(spark, small, workdir):
+def test_each_text_is_written_once_across_restarts(spark, odd, workdir):
+    feed, checkpoint, table = workdir("feed"), workdir("ck"), workdir("dedup")
+    lines = catalog.log_lines(spark, odd)
+    cut = lines.agg(F.percentile_approx("landed_at", 0.5)).first()[0]
+    for part in (lines.filter(F.col("landed_at") <= F.lit(cut)), lines.filter(F.col("landed_at") > F.lit(cut)), lines):
+        part.coalesce(1).write.mode("append").parquet(feed)
+        S.start_dedup_lines(S.landed_lines_stream(spark, feed), table, checkpoint, available_now=True).awaitTermination()
+    written = spark.read.parquet(table).select("line_id", "file_name", "line_no", "line")
+    texts = lines.filter(~F.col("line").rlike(r"^[ \t]*\z")).select("line").distinct().count()
+    assert written.count() == texts > 0
+    assert sorted(spark_rows(written), key=str) == sorted(spark_rows(S.read_dedup_lines(spark, table)), key=str)
+
+
+def _log_line(n, day, event, user, event_day):
+    text = f'{{"event":"{event}","timestamp":"2024-{event_day}T09:30:00.000Z","initiator_id":{user}}}'
+    return (n, f"made-up/{day}.jsonl", n, datetime.fromisoformat(f"2024-{day}T12:00:00+00:00"), text)
+
+
+def test_late_line_corrects_a_final_status(spark, workdir):
+    # Made-up lines; their timestamps are written year-day-month.
+    feed, checkpoint, table = workdir("feed"), workdir("ck"), workdir("status")
+    batches = [
+        [_log_line(1, "01-09", "registered", 7, "09-01"), _log_line(2, "01-09", "registered", 8, "09-01")],
+        [_log_line(3, "04-20", "app_loaded", 9, "20-04")],
+        [_log_line(4, "04-21", "app_loaded", 7, "16-01"), _log_line(5, "04-21", "registered", 9, "20-04")],
+    ]
+    seen = []
+    for batch in batches:
+        spark.createDataFrame(batch, LOG_LINE_SCHEMA).coalesce(1).write.mode("append").parquet(feed)
+        S.start_status_updates(S.landed_lines_stream(spark, feed), table, checkpoint, available_now=True).awaitTermination()
+        seen.append({r.initiator_id: r.app_loaded_status for r in S.read_status_updates(spark, table).collect()})
+    assert seen == [{}, {7: 0, 8: 0}, {7: 1, 8: 0}]
+
+
+def test_status_updates_equal_batch_statuses(spark, small, workdir):
     feed = workdir("feed")
     lines = catalog.log_lines(spark, small)
     for m in [r[0] for r in lines.select(F.date_trunc("month", "landed_at").alias("m")).distinct().orderBy("m").collect()]:
@@ -83,12 +120,12 @@ def test_status_updates_agree_with_batch_statuses(spark, small, workdir):
     table = workdir("status")
     S.start_status_updates(S.landed_lines_stream(spark, feed), table, workdir("ck"), available_now=True).awaitTermination()
     emitted = S.read_status_updates(spark, table)
-    assert emitted.count() == emitted.select("initiator_id").distinct().count() > 0
     parsed = L.parse_events(lines)
     batch = user_next_week_status(parsed.filter("target = 'registered'"), parsed.filter("target = 'app_loaded'"))
-    joined = emitted.alias("e").join(batch.alias("b"), "initiator_id")
-    agree = joined.filter(F.col("e.app_loaded_status") == F.col("b.app_loaded_status")).count()
-    assert agree >= 0.95 * emitted.count()
+    expected = {r.initiator_id: r.app_loaded_status for r in batch.collect()}
+    got = [(r.initiator_id, r.app_loaded_status) for r in emitted.collect()]
+    assert len(got) == len(dict(got)) > 0
+    assert all(expected[user] == status for user, status in got)
 
 
 def test_command_line_runs_a_stream_to_the_end(spark, tiny, workdir):

@@ -7,11 +7,9 @@ split into batches or in which order they come, and merging a batch twice or
 merging repeated rows changes nothing. Ids seen for the first time are
 inserted; known ids are updated.
 
-Storage is copy-on-write: every merge writes a complete new version folder
-``v=<n>`` and then appends ``n`` to the table's ``_commits`` log, so a reader
-never sees a half-written version and a merge that stops before its commit
-leaves the current version in force. Reading the previous version from
-Parquet also cuts the lineage, so plans do not grow with the number of merges.
+Each merge appends its batch's rows to the table, which folds them from time
+to time (``weekpulse.sources.change_table``). So a merge writes in proportion to
+its batch, not to the number of users.
 """
 
 from __future__ import annotations
@@ -24,7 +22,8 @@ from weekpulse.operators.retention import usable
 from weekpulse.plans.logreports import LOG_OBJECTS_SQL
 from weekpulse.schema import APP_LOADED, REGISTERED
 from weekpulse.sources import eventlog as L
-from weekpulse.workspace import new_work_dir, path_exists
+from weekpulse.sources.change_table import last_merge, merge_changes, read_current
+from weekpulse.workspace import new_work_dir
 
 USER_FIRST_EVENTS_SQL = f"""
 WITH {LOG_OBJECTS_SQL}, ev AS (
@@ -42,29 +41,22 @@ FROM ev WHERE initiator_id IS NOT NULL AND time IS NOT NULL GROUP BY initiator_i
 TABLE_SCHEMA = "initiator_id BIGINT, first_registered TIMESTAMP, first_loaded TIMESTAMP, last_loaded TIMESTAMP"
 
 
-def _commits(table_path: str) -> str:
-    return f"{table_path.rstrip('/')}/_commits"
-
-
-def _version_path(table_path: str, version: int) -> str:
-    return f"{table_path.rstrip('/')}/v={version:06d}"
+KEYS = ("initiator_id",)
+FOLDS = {"first_registered": F.min, "first_loaded": F.min, "last_loaded": F.max}
 
 
 def current_version(spark: SparkSession, table_path: str) -> int:
-    """The latest committed version, or -1 for a table not yet written."""
-    if not path_exists(spark, _commits(table_path)):
-        return -1
-    latest = spark.read.parquet(_commits(table_path)).agg(F.max("version")).first()[0]
-    return -1 if latest is None else int(latest)
+    """The number of the latest merge, from 0, or -1 for a table not yet written."""
+    return last_merge(spark, table_path)
 
 
 def read_user_firsts(spark: SparkSession, table_path: str, version: int | None = None) -> DataFrame:
-    """The table as of a committed version, by default the latest (empty before the first merge)."""
+    """The table, one row per user, as of a merge, by default the latest (empty before the first merge)."""
     if version is None:
         version = current_version(spark, table_path)
     if version < 0:
         return spark.createDataFrame([], TABLE_SCHEMA)
-    return spark.read.parquet(_version_path(table_path, version))
+    return read_current(spark, table_path, KEYS, FOLDS, as_of=version)
 
 
 def batch_firsts(events: DataFrame) -> DataFrame:
@@ -85,21 +77,9 @@ def batch_firsts(events: DataFrame) -> DataFrame:
 
 def merge_user_firsts(spark: SparkSession, table_path: str, events: DataFrame) -> int:
     """Fold a batch of event rows into the table; returns the new version number."""
-    version = current_version(spark, table_path)
-    merged = (
-        read_user_firsts(spark, table_path, version)
-        .unionByName(batch_firsts(events))
-        .groupBy("initiator_id")
-        .agg(
-            F.min("first_registered").alias("first_registered"),
-            F.min("first_loaded").alias("first_loaded"),
-            F.max("last_loaded").alias("last_loaded"),
-        )
-    )
-    new_version = version + 1
-    merged.write.mode("overwrite").parquet(_version_path(table_path, new_version))
-    spark.createDataFrame([(new_version,)], "version INT").write.mode("append").parquet(_commits(table_path))
-    return new_version
+    version = current_version(spark, table_path) + 1
+    merge_changes(batch_firsts(events), table_path, version, KEYS, FOLDS)
+    return version
 
 
 def history_events(spark: SparkSession, root: str) -> DataFrame:

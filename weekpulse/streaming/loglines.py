@@ -11,8 +11,9 @@ sub-folder per micro-batch, with overwrite. A micro-batch replayed after a
 failure has the same id and the same input, so it rewrites its own folder
 instead of adding copies: with the checkpoint this gives exactly-once output
 across stops and restarts. Stateful jobs keep their state in Spark's state
-store (also under the checkpoint) and emit only the keys a micro-batch
-changed; the ``read_*`` functions fold those changes into the current table.
+store (also under the checkpoint) and merge only the keys that a micro-batch
+changed into a table with one current row per key
+(``weekpulse.sources.change_table``).
 
 No job drops a line for lateness: state is kept per user, per hour or per
 text for as long as the job runs, which is what an exact result over late
@@ -30,12 +31,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from weekpulse.functions import calendar as C
 from weekpulse.functions import jsonline as J
 from weekpulse.operators import retention as R
 from weekpulse.operators.loglines import quarantine_reasons
 from weekpulse.plans.jobs import read_parsed_tables, write_parsed_tables
 from weekpulse.schema import APP_LOADED, LOG_LINE_SCHEMA, REGISTERED
 from weekpulse.sources import eventlog as L
+from weekpulse.sources.change_table import Folds, merge_changes, read_current
 
 
 def landed_lines_stream(spark: SparkSession, feed_dir: str, files_per_trigger: int = 1) -> DataFrame:
@@ -70,6 +73,13 @@ def _append_changes(table_path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def _merge_changes(table_path: str, keys: tuple[str, ...], folds: Folds) -> Callable[[DataFrame, int], None]:
+    def write(changes: DataFrame, batch_id: int) -> None:
+        merge_changes(changes, table_path, batch_id, keys, folds)
+
+    return write
+
+
 def _usable_parsed(lines: DataFrame) -> DataFrame:
     return R.usable(L.parse_events(lines).select("target", "initiator_id", "time"))
 
@@ -120,6 +130,9 @@ def read_quarantine_lines(spark: SparkSession, table_path: str) -> DataFrame:
 
 # Per-user first events -----------------------------------------------------------
 
+USER_KEYS = ("initiator_id",)
+FIRST_SEEN_FOLDS = {"first_registered": F.min, "first_loaded": F.min}
+
 
 def start_first_seen_state(lines: DataFrame, table_path: str, checkpoint: str, available_now: bool = False):
     """Keep per-user first registration and first load as streaming state; upsert changes."""
@@ -128,16 +141,12 @@ def start_first_seen_state(lines: DataFrame, table_path: str, checkpoint: str, a
         F.min(F.when(F.col("target") == REGISTERED, F.col("time"))).alias("first_registered"),
         F.min(F.when(F.col("target") == APP_LOADED, F.col("time"))).alias("first_loaded"),
     )
-    return _start(state, _append_changes(table_path), checkpoint, "update", available_now)
+    return _start(state, _merge_changes(table_path, USER_KEYS, FIRST_SEEN_FOLDS), checkpoint, "update", available_now)
 
 
 def read_first_seen_state(spark: SparkSession, table_path: str) -> DataFrame:
-    """The per-user table: the latest (smallest) values of every id's upserts."""
-    return (
-        spark.read.parquet(table_path)
-        .groupBy("initiator_id")
-        .agg(F.min("first_registered").alias("first_registered"), F.min("first_loaded").alias("first_loaded"))
-    )
+    """The per-user table: one row per id with its earliest registration and load."""
+    return read_current(spark, table_path, USER_KEYS, FIRST_SEEN_FOLDS)
 
 
 def current_next_week_rate(spark: SparkSession, table_path: str) -> DataFrame:
@@ -149,6 +158,10 @@ def current_next_week_rate(spark: SparkSession, table_path: str) -> DataFrame:
 
 # Hourly counts -------------------------------------------------------------------
 
+HOURLY_KEYS = ("window_start", "target")
+# Running totals only grow, so the largest is the latest.
+HOURLY_FOLDS = {"events": F.max}
+
 
 def start_hourly_event_counts(lines: DataFrame, table_path: str, checkpoint: str, available_now: bool = False):
     """Running counts of parsed rows per UTC hour of event time and target."""
@@ -156,116 +169,80 @@ def start_hourly_event_counts(lines: DataFrame, table_path: str, checkpoint: str
     counts = events.groupBy(F.window("time", "1 hour").start.alias("window_start"), "target").agg(
         F.count(F.lit(1)).alias("events")
     )
-    return _start(counts, _append_changes(table_path), checkpoint, "update", available_now)
+    return _start(counts, _merge_changes(table_path, HOURLY_KEYS, HOURLY_FOLDS), checkpoint, "update", available_now)
 
 
 def read_hourly_event_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    """Current counts: each (hour, target)'s largest running total, which is its latest."""
-    return spark.read.parquet(table_path).groupBy("window_start", "target").agg(F.max("events").alias("events"))
+    """Current counts, one row per hour and target."""
+    return read_current(spark, table_path, HOURLY_KEYS, HOURLY_FOLDS)
 
 
 # Re-delivered lines ----------------------------------------------------------------
 
 
 def start_dedup_lines(lines: DataFrame, table_path: str, checkpoint: str, available_now: bool = False):
-    """Keep the first occurrence, in landing order, of every distinct non-blank text.
+    """Pass the first occurrence, in landing order, of every distinct non-blank text.
 
-    The state holds, per text, the smallest (landed_at, file_name, line_no)
-    seen; a copy landing later never displaces it, and the output table holds
-    each distinct text once.
+    The state holds, per text, the smallest (landed_at, file_name, line_no) and
+    the micro-batch that brought it. A text is written only by that batch, so
+    later copies add nothing to the table, before or after a restart. Only if a
+    feed delivers an earlier occurrence after a later one, the earlier one is
+    written too, and ``read_dedup_lines`` prefers it.
     """
-    firsts = (
-        lines.filter(~J.is_blank("line"))
-        .groupBy("line")
-        .agg(F.min(F.struct("landed_at", "file_name", "line_no", "line_id")).alias("first"))
+    # The time of a micro-batch is part of its checkpoint, so a replay has the same.
+    arrivals = lines.filter(~J.is_blank("line")).withColumn("arrived_at", F.current_timestamp())
+    firsts = arrivals.groupBy("line").agg(
+        F.min(F.struct("landed_at", "file_name", "line_no", "line_id", "arrived_at")).alias("first"),
+        F.max("arrived_at").alias("last_arrived_at"),
     )
-    return _start(firsts, _append_changes(table_path), checkpoint, "update", available_now)
+    passed = firsts.filter(F.col("first.arrived_at") == F.col("last_arrived_at"))
+    passed = passed.select("first.landed_at", "first.file_name", "first.line_no", "first.line_id", "line")
+    return _start(passed, _append_changes(table_path), checkpoint, "update", available_now)
 
 
 def read_dedup_lines(spark: SparkSession, table_path: str) -> DataFrame:
-    firsts = spark.read.parquet(table_path).groupBy("line").agg(F.min("first").alias("first"))
+    occurrence = F.struct("landed_at", "file_name", "line_no", "line_id")
+    firsts = spark.read.parquet(table_path).groupBy("line").agg(F.min(occurrence).alias("first"))
     return firsts.select("first.line_id", "first.file_name", "first.line_no", "line")
 
 
 # Final statuses ----------------------------------------------------------------------
 
-# State and output of the status function are epoch microseconds and epoch
-# days, so no value depends on the session time zone on its way through pandas.
+# State and output of the status function are epoch microseconds, so no value
+# depends on the session time zone on its way through pandas.
 STATUS_STATE_SCHEMA = "reg_us BIGINT, load_us BIGINT, decided BOOLEAN"
-STATUS_OUTPUT_SCHEMA = (
-    "initiator_id BIGINT, reg_us BIGINT, load_us BIGINT, reg_monday INT, load_monday INT, app_loaded_status INT"
-)
+STATUS_OUTPUT_SCHEMA = "initiator_id BIGINT, reg_us BIGINT, load_us BIGINT"
+STATUS_FOLDS = {"reg_us": F.min, "load_us": F.min}
+_DAY_US = 86_400_000_000
 
 
-def _status_updates(lateness_us: int, horizon_us: int):
-    """Per-user state function: emit the status once landing progress passes its deadline.
+def _week_after_ends_ms(us: int) -> int:
+    """The end of the week after the one that holds an epoch time, in epoch milliseconds."""
+    day = us // _DAY_US
+    return (day - (day + 3) % 7 + 14) * _DAY_US // 1000
 
-    The deadline is the end of the week after the registration week plus the
-    allowed lateness. A decided user keeps a small marker for ``horizon_us``
-    more, so that a copy of its registration arriving later cannot emit it twice.
-    """
-    day_us = 86_400_000_000
-
-    def monday(us: int) -> int:
-        day = us // day_us
-        return day - (day + 3) % 7
-
-    def decide(initiator_id, reg: int, load):
-        reg_monday = monday(reg)
-        load_monday = None if load is None else monday(load)
-        status = int(load_monday is not None and load_monday - reg_monday == 7)
-        return pd.DataFrame(
-            {
-                "initiator_id": [initiator_id],
-                "reg_us": [reg],
-                "load_us": pd.array([load], dtype="Int64"),
-                "reg_monday": [reg_monday],
-                "load_monday": pd.array([load_monday], dtype="Int64"),
-                "app_loaded_status": [status],
-            }
-        )
 
-    def update(key, batches, state: GroupState):
-        (initiator_id,) = key
-        reg, load, decided = state.get if state.exists else (None, None, False)
-        watermark_ms = state.getCurrentWatermarkMs()
-
-        def wake_at(ms: int) -> None:
-            # Timeouts may not lie behind the watermark; such a deadline is due now.
-            state.setTimeoutTimestamp(max(ms, watermark_ms + 1))
-
-        if state.hasTimedOut:
-            if decided or reg is None:
-                state.remove()
-                return
-            yield decide(initiator_id, reg, load)
-            state.update((reg, load, True))
-            wake_at(((monday(reg) + 14) * day_us + lateness_us + horizon_us) // 1000)
-            return
-        for pdf in batches:
-            if decided:
-                continue
-            regs = pdf.loc[pdf["target"] == REGISTERED, "us"]
-            loads = pdf.loc[pdf["target"] == APP_LOADED, "us"]
-            if len(regs):
-                reg = int(regs.min()) if reg is None else min(reg, int(regs.min()))
-            if len(loads):
-                load = int(loads.min()) if load is None else min(load, int(loads.min()))
-        if decided:
-            return
-        if reg is not None:
-            deadline_ms = ((monday(reg) + 14) * day_us + lateness_us) // 1000
-            if deadline_ms <= watermark_ms:
-                yield decide(initiator_id, reg, load)
-                state.update((reg, load, True))
-                wake_at(watermark_ms + horizon_us // 1000)
-                return
-        else:
-            deadline_ms = (load + horizon_us) // 1000
-        state.update((reg, load, False))
-        wake_at(deadline_ms)
+def _earliest(known: int | None, times: pd.Series) -> int | None:
+    if times.empty:
+        return known
+    return int(times.min()) if known is None else min(known, int(times.min()))
+
 
-    return update
+def _status_updates(key, batches, state: GroupState):
+    """Per user: emit its first times once the week after registration is over, and again if they change later."""
+    reg, load, decided = state.get if state.exists else (None, None, False)
+    before = (reg, load)
+    if not state.hasTimedOut:
+        for pdf in batches:
+            reg = _earliest(reg, pdf.loc[pdf["target"] == REGISTERED, "us"])
+            load = _earliest(load, pdf.loc[pdf["target"] == APP_LOADED, "us"])
+    due = reg is not None and _week_after_ends_ms(reg) <= state.getCurrentWatermarkMs()
+    if (due or decided) and not (decided and before == (reg, load)):
+        decided = True
+        yield pd.DataFrame({"initiator_id": [key[0]], "reg_us": [reg], "load_us": pd.array([load], dtype="Int64")})
+    state.update((reg, load, decided))
+    if reg is not None and not decided:
+        state.setTimeoutTimestamp(_week_after_ends_ms(reg))
 
 
 def start_status_updates(
@@ -273,45 +250,39 @@ def start_status_updates(
     table_path: str,
     checkpoint: str,
     allowed_lateness: timedelta = timedelta(days=28),
-    unregistered_horizon: timedelta = timedelta(days=90),
     available_now: bool = False,
 ) -> StreamingQuery:
-    """Emit each registered user's next-week status once, when it can no longer change.
+    """Emit each registered user's next-week status once it is final, and correct it if a line comes later still.
 
     A status is final once the log has landed up to the end of the week after
-    the user's registration week plus ``allowed_lateness``; lines that would
-    land later are taken as not coming. Progress is measured on ``landed_at``,
-    not on event time: event times are written by clients and a misread one
-    can lie far in the future, which would rush an event-time watermark.
-    State of ids that only loaded is kept for ``unregistered_horizon`` in case
-    their registration arrives.
+    the user's registration week plus ``allowed_lateness``. A line about older
+    events that lands after that still counts: the user's row is emitted again.
+    Progress is measured on ``landed_at``, not on event time: event times are
+    written by clients and a misread one can lie far in the future, which would
+    rush an event-time watermark. Files may arrive out of landing order by up
+    to ``allowed_lateness``. One row of state is kept per user.
     """
     events = (
         R.usable(L.parse_events(lines, keep=("landed_at",)).select("landed_at", "target", "initiator_id", "time"))
         .withColumn("us", F.unix_micros("time"))
-        .withWatermark("landed_at", "1 hour")
+        .withWatermark("landed_at", f"{int(allowed_lateness.total_seconds())} seconds")
     )
     updates = events.groupBy("initiator_id").applyInPandasWithState(
-        _status_updates(
-            int(allowed_lateness.total_seconds() * 1_000_000), int(unregistered_horizon.total_seconds() * 1_000_000)
-        ),
-        STATUS_OUTPUT_SCHEMA,
-        STATUS_STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
+        _status_updates, STATUS_OUTPUT_SCHEMA, STATUS_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
-    return _start(updates, _append_changes(table_path), checkpoint, "append", available_now)
+    return _start(updates, _merge_changes(table_path, USER_KEYS, STATUS_FOLDS), checkpoint, "append", available_now)
 
 
 def read_status_updates(spark: SparkSession, table_path: str) -> DataFrame:
-    """Final statuses emitted so far, one row per registered user whose status is decided."""
-    return spark.read.parquet(table_path).select(
+    """Final statuses emitted so far, with corrections: one row per registered user whose status is decided."""
+    reg, load = F.timestamp_micros("reg_us"), F.timestamp_micros("load_us")
+    return read_current(spark, table_path, USER_KEYS, STATUS_FOLDS).select(
         "initiator_id",
-        F.timestamp_micros("reg_us").alias("first_registered"),
-        F.timestamp_micros("load_us").alias("first_loaded"),
-        F.date_from_unix_date("reg_monday").alias("registered_week"),
-        F.date_from_unix_date("load_monday").alias("first_load_week"),
-        "app_loaded_status",
+        reg.alias("first_registered"),
+        load.alias("first_loaded"),
+        C.week_monday(reg).alias("registered_week"),
+        C.week_monday(load).alias("first_load_week"),
+        R.next_week_status(reg, load).alias("app_loaded_status"),
     )
 
 

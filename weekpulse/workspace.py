@@ -45,6 +45,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def finished_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` whose write has finished, on any file system."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/*/_SUCCESS")
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getParent().getName() for status in fs.globStatus(hadoop_path) or []]
+
+
 def written(df: DataFrame, label: str) -> DataFrame:
     """Write a DataFrame to a new work folder and read it back.
 
