@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from datetime import datetime
 
 from pyspark.sql import functions as F
@@ -112,6 +113,35 @@ def test_late_line_corrects_a_final_status(spark, workdir):
     assert seen == [{}, {7: 0, 8: 0}, {7: 1, 8: 0}]
 
 
+def test_statuses_need_no_python_per_user(spark, workdir):
+    # Made-up users, too many to visit one by one in this time.
+    feed, table, users = workdir("feed"), workdir("status"), 150_000
+    stamp = F.when(F.col("id") < users, "2024-09-01T09:30:00.000Z").otherwise("2024-16-01T09:30:00.000Z")
+    event = F.when(F.col("id") < users, "registered").otherwise("app_loaded")
+    text = F.format_string('{"event":"%s","timestamp":"%s","initiator_id":%d}', event, stamp, F.col("id") % users)
+    landed = F.when(F.col("id") < users, F.lit("2024-01-10")).otherwise(F.lit("2024-04-20")).cast("timestamp")
+    lines = spark.range(2 * users).select(
+        F.col("id").alias("line_id"), F.lit("made-up/1.jsonl").alias("file_name"), F.col("id").cast("int").alias("line_no"),
+        landed.alias("landed_at"), text.alias("line"),
+    )
+    lines.coalesce(4).write.parquet(feed)
+    started = time.monotonic()
+    S.start_status_updates(S.landed_lines_stream(spark, feed, 4), table, workdir("ck"), available_now=True).awaitTermination()
+    assert time.monotonic() - started < 60
+    counts = S.read_status_updates(spark, table).groupBy("app_loaded_status").count().collect()
+    assert [tuple(r) for r in counts] == [(1, users)]
+
+
+def test_final_statuses_are_emitted_once(spark, workdir):
+    # Made-up lines; their timestamps are written year-day-month.
+    feed, checkpoint, table = workdir("feed"), workdir("ck"), workdir("status")
+    for n, (day, event, user) in enumerate([("01-09", "registered", 7), ("04-20", "registered", 8), ("04-21", "app_loaded", 9)]):
+        line = _log_line(n, day, event, user, f"{day[3:]}-{day[:2]}")
+        spark.createDataFrame([line], LOG_LINE_SCHEMA).coalesce(1).write.mode("append").parquet(feed)
+        S.start_status_updates(S.landed_lines_stream(spark, feed), table, checkpoint, available_now=True).awaitTermination()
+    assert [r.initiator_id for r in spark.read.parquet(table).collect()] == [7]
+
+
 def test_status_updates_equal_batch_statuses(spark, small, workdir):
     feed = workdir("feed")
     lines = catalog.log_lines(spark, small)

@@ -10,14 +10,14 @@ Sinks: every job writes through ``foreachBatch`` into a ``batch=<id>``
 sub-folder per micro-batch, with overwrite. A micro-batch replayed after a
 failure has the same id and the same input, so it rewrites its own folder
 instead of adding copies: with the checkpoint this gives exactly-once output
-across stops and restarts. Stateful jobs keep their state in Spark's state
-store (also under the checkpoint) and merge only the keys that a micro-batch
-changed into a table with one current row per key
+across stops and restarts. Jobs that carry something from one micro-batch to
+the next keep it in Spark's state store or in tables, and merge only the keys
+that a micro-batch changed into a table with one current row per key
 (``weekpulse.sources.change_table``).
 
-No job drops a line for lateness: state is kept per user, per hour or per
-text for as long as the job runs, which is what an exact result over late
-data needs.
+No job drops a line for lateness: what is known per user, per hour or per
+text is kept for as long as the job runs, which is what an exact result over
+late data needs.
 """
 
 from __future__ import annotations
@@ -25,11 +25,9 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import timedelta
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from weekpulse.functions import calendar as C
 from weekpulse.functions import jsonline as J
@@ -134,13 +132,16 @@ USER_KEYS = ("initiator_id",)
 FIRST_SEEN_FOLDS = {"first_registered": F.min, "first_loaded": F.min}
 
 
-def start_first_seen_state(lines: DataFrame, table_path: str, checkpoint: str, available_now: bool = False):
-    """Keep per-user first registration and first load as streaming state; upsert changes."""
-    events = _usable_parsed(lines)
-    state = events.groupBy("initiator_id").agg(
+def _first_times() -> list[Column]:
+    return [
         F.min(F.when(F.col("target") == REGISTERED, F.col("time"))).alias("first_registered"),
         F.min(F.when(F.col("target") == APP_LOADED, F.col("time"))).alias("first_loaded"),
-    )
+    ]
+
+
+def start_first_seen_state(lines: DataFrame, table_path: str, checkpoint: str, available_now: bool = False):
+    """Keep per-user first registration and first load as streaming state; upsert changes."""
+    state = _usable_parsed(lines).groupBy("initiator_id").agg(*_first_times())
     return _start(state, _merge_changes(table_path, USER_KEYS, FIRST_SEEN_FOLDS), checkpoint, "update", available_now)
 
 
@@ -208,41 +209,14 @@ def read_dedup_lines(spark: SparkSession, table_path: str) -> DataFrame:
 
 # Final statuses ----------------------------------------------------------------------
 
-# State and output of the status function are epoch microseconds, so no value
-# depends on the session time zone on its way through pandas.
-STATUS_STATE_SCHEMA = "reg_us BIGINT, load_us BIGINT, decided BOOLEAN"
-STATUS_OUTPUT_SCHEMA = "initiator_id BIGINT, reg_us BIGINT, load_us BIGINT"
-STATUS_FOLDS = {"reg_us": F.min, "load_us": F.min}
-_DAY_US = 86_400_000_000
-
-
-def _week_after_ends_ms(us: int) -> int:
-    """The end of the week after the one that holds an epoch time, in epoch milliseconds."""
-    day = us // _DAY_US
-    return (day - (day + 3) % 7 + 14) * _DAY_US // 1000
+# What is known of each user, and when the log last had an event of theirs.
+PROGRESS_FOLDS = {**FIRST_SEEN_FOLDS, "landed_at": F.max}
 
 
-def _earliest(known: int | None, times: pd.Series) -> int | None:
-    if times.empty:
-        return known
-    return int(times.min()) if known is None else min(known, int(times.min()))
-
-
-def _status_updates(key, batches, state: GroupState):
-    """Per user: emit its first times once the week after registration is over, and again if they change later."""
-    reg, load, decided = state.get if state.exists else (None, None, False)
-    before = (reg, load)
-    if not state.hasTimedOut:
-        for pdf in batches:
-            reg = _earliest(reg, pdf.loc[pdf["target"] == REGISTERED, "us"])
-            load = _earliest(load, pdf.loc[pdf["target"] == APP_LOADED, "us"])
-    due = reg is not None and _week_after_ends_ms(reg) <= state.getCurrentWatermarkMs()
-    if (due or decided) and not (decided and before == (reg, load)):
-        decided = True
-        yield pd.DataFrame({"initiator_id": [key[0]], "reg_us": [reg], "load_us": pd.array([load], dtype="Int64")})
-    state.update((reg, load, decided))
-    if reg is not None and not decided:
-        state.setTimeoutTimestamp(_week_after_ends_ms(reg))
+def _final_as_of(landed_us: int, allowed_lateness: timedelta) -> Column:
+    """Whether the week after a user's registration week, plus the lateness, was over at an epoch time."""
+    week_after_ends = (F.unix_date(C.week_monday("first_registered")) + 14).cast("long") * F.lit(86_400_000_000)
+    return week_after_ends <= F.lit(landed_us - allowed_lateness // timedelta(microseconds=1))
 
 
 def start_status_updates(
@@ -259,27 +233,38 @@ def start_status_updates(
     events that lands after that still counts: the user's row is emitted again.
     Progress is measured on ``landed_at``, not on event time: event times are
     written by clients and a misread one can lie far in the future, which would
-    rush an event-time watermark. Files may arrive out of landing order by up
-    to ``allowed_lateness``. One row of state is kept per user.
+    rush an event-time watermark.
+
+    Each micro-batch is reduced to one row per user and merged into a table of
+    first events beside the checkpoint's own files. Users whose status is final
+    there, and not yet emitted as it stands, are emitted.
     """
-    events = (
-        R.usable(L.parse_events(lines, keep=("landed_at",)).select("landed_at", "target", "initiator_id", "time"))
-        .withColumn("us", F.unix_micros("time"))
-        .withWatermark("landed_at", f"{int(allowed_lateness.total_seconds())} seconds")
-    )
-    updates = events.groupBy("initiator_id").applyInPandasWithState(
-        _status_updates, STATUS_OUTPUT_SCHEMA, STATUS_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    return _start(updates, _merge_changes(table_path, USER_KEYS, STATUS_FOLDS), checkpoint, "append", available_now)
+    users_path = f"{checkpoint.rstrip('/')}/users"
+    events = R.usable(L.parse_events(lines, keep=("landed_at",)).select("landed_at", "target", "initiator_id", "time"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        changes = batch.groupBy("initiator_id").agg(*_first_times(), F.max("landed_at").alias("landed_at"))
+        merge_changes(changes, users_path, batch_id, USER_KEYS, PROGRESS_FOLDS)
+        users = read_current(spark, users_path, USER_KEYS, PROGRESS_FOLDS, as_of=batch_id)
+        landed_us = users.agg(F.max(F.unix_micros("landed_at"))).first()[0]
+        final = users.filter(F.lit(False) if landed_us is None else _final_as_of(landed_us, allowed_lateness))
+        final = final.select(*USER_KEYS, *FIRST_SEEN_FOLDS)
+        if batch_id > 0:
+            # Only what earlier micro-batches emitted, so that a replay emits the same rows.
+            final = final.subtract(read_current(spark, table_path, USER_KEYS, FIRST_SEEN_FOLDS, as_of=batch_id - 1))
+        merge_changes(final, table_path, batch_id, USER_KEYS, FIRST_SEEN_FOLDS)
+
+    return _start(events, write, checkpoint, "append", available_now)
 
 
 def read_status_updates(spark: SparkSession, table_path: str) -> DataFrame:
     """Final statuses emitted so far, with corrections: one row per registered user whose status is decided."""
-    reg, load = F.timestamp_micros("reg_us"), F.timestamp_micros("load_us")
-    return read_current(spark, table_path, USER_KEYS, STATUS_FOLDS).select(
+    reg, load = F.col("first_registered"), F.col("first_loaded")
+    return read_current(spark, table_path, USER_KEYS, FIRST_SEEN_FOLDS).select(
         "initiator_id",
-        reg.alias("first_registered"),
-        load.alias("first_loaded"),
+        reg,
+        load,
         C.week_monday(reg).alias("registered_week"),
         C.week_monday(load).alias("first_load_week"),
         R.next_week_status(reg, load).alias("app_loaded_status"),
