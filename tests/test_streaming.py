@@ -92,6 +92,23 @@ def test_each_text_is_written_once_across_restarts(spark, odd, workdir):
     assert sorted(spark_rows(written), key=str) == sorted(spark_rows(S.read_dedup_lines(spark, table)), key=str)
 
 
+def test_dedup_holds_no_text_between_batches(spark, workdir):
+    # Made-up lines; the second file has a copy, a new text and an earlier occurrence of a known text.
+    feed, checkpoint, table = workdir("feed"), workdir("ck"), workdir("dedup")
+    day = [datetime.fromisoformat(f"2024-01-0{d}T12:00:00+00:00") for d in (1, 2, 3)]
+    batches = [
+        [(1, "b", 1, day[1], "x"), (2, "b", 2, day[1], "x"), (3, "b", 3, day[1], "y"), (4, "b", 4, day[1], " ")],
+        [(5, "c", 1, day[2], "x"), (6, "c", 2, day[2], "z"), (7, "a", 1, day[0], "y"), (8, "c", 3, day[2], None)],
+    ]
+    for batch in batches:
+        spark.createDataFrame(batch, LOG_LINE_SCHEMA).coalesce(1).write.mode("append").parquet(feed)
+        query = S.start_dedup_lines(S.landed_lines_stream(spark, feed), table, checkpoint, available_now=True)
+        query.awaitTermination()
+        assert all(not p.stateOperators for p in query.recentProgress)
+    assert sorted(r.line_id for r in spark.read.parquet(table).collect()) == [1, 3, 6, 7]
+    assert sorted((r.line, r.line_id) for r in S.read_dedup_lines(spark, table).collect()) == [("x", 1), ("y", 7), ("z", 6)]
+
+
 def _log_line(n, day, event, user, event_day):
     text = f'{{"event":"{event}","timestamp":"2024-{event_day}T09:30:00.000Z","initiator_id":{user}}}'
     return (n, f"made-up/{day}.jsonl", n, datetime.fromisoformat(f"2024-{day}T12:00:00+00:00"), text)

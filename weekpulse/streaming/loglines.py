@@ -184,21 +184,30 @@ def read_hourly_event_counts(spark: SparkSession, table_path: str) -> DataFrame:
 def start_dedup_lines(lines: DataFrame, table_path: str, checkpoint: str, available_now: bool = False):
     """Pass the first occurrence, in landing order, of every distinct non-blank text.
 
-    The state holds, per text, the smallest (landed_at, file_name, line_no) and
-    the micro-batch that brought it. A text is written only by that batch, so
-    later copies add nothing to the table, before or after a restart. Only if a
-    feed delivers an earlier occurrence after a later one, the earlier one is
-    written too, and ``read_dedup_lines`` prefers it.
+    A micro-batch writes the first occurrence of each of its texts, unless the
+    table already has that text from the same or an earlier place. So later
+    copies add nothing to the table, before or after a restart. Only if a feed
+    delivers an earlier occurrence after a later one, the earlier one is written
+    too, and ``read_dedup_lines`` prefers it.
+
+    The table itself is the job's memory: beside each text it has a SHA-256
+    digest, and a micro-batch reads the digests and places, not the texts. What
+    a worker must hold does not grow with the log.
     """
-    # The time of a micro-batch is part of its checkpoint, so a replay has the same.
-    arrivals = lines.filter(~J.is_blank("line")).withColumn("arrived_at", F.current_timestamp())
-    firsts = arrivals.groupBy("line").agg(
-        F.min(F.struct("landed_at", "file_name", "line_no", "line_id", "arrived_at")).alias("first"),
-        F.max("arrived_at").alias("last_arrived_at"),
-    )
-    passed = firsts.filter(F.col("first.arrived_at") == F.col("last_arrived_at"))
-    passed = passed.select("first.landed_at", "first.file_name", "first.line_no", "first.line_id", "line")
-    return _start(passed, _append_changes(table_path), checkpoint, "update", available_now)
+    place = ("landed_at", "file_name", "line_no", "line_id")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        firsts = batch.groupBy("line").agg(F.min(F.struct(*place)).alias("first"))
+        firsts = firsts.select("first.*", "line", F.unhex(F.sha2("line", 256)).alias("digest"))
+        earlier = [batch_folder(table_path, n) for n in range(batch_id)]
+        if earlier:
+            seen = spark.read.parquet(*earlier).select("digest", F.struct(*place).alias("seen"))
+            is_known = (firsts["digest"] == seen["digest"]) & (seen["seen"] <= F.struct(*(firsts[c] for c in place)))
+            firsts = firsts.join(seen, is_known, "left_anti")
+        firsts.write.mode("overwrite").parquet(batch_folder(table_path, batch_id))
+
+    return _start(lines.filter(~J.is_blank("line")), write, checkpoint, "append", available_now)
 
 
 def read_dedup_lines(spark: SparkSession, table_path: str) -> DataFrame:
