@@ -44,6 +44,15 @@ def test_line_kinds(spark):
     assert got == [k for _, k in KINDS]
 
 
+def test_numbers_keep_their_text_whatever_follows_them(spark):
+    # Made-up lines: numbers that a JSON reader would rewrite, before each character that can end one.
+    values = ["1.50,", "-0,", "1e3 ,", "2.10\t,", "-0.0\r,", " 7E+2,", '"at 12:00, 1.50",']
+    lines = lines_frame(spark, [f'{{"event":"login","locale":{v}"channel":1.20}}' for v in values])
+    got = [tuple(r) for r in L.scan_events(lines).orderBy("line_id").select("locale", "channel").collect()]
+    texts = ["1.50", "-0", "1e3", "2.10", "-0.0", "7E+2", "at 12:00, 1.50"]
+    assert got == [(t, "1.20") for t in texts]
+
+
 def test_scan_fields(spark):
     texts = [
         '{"event":"registered","timestamp":1704184636285,"initiator_id":"12","device_type":null}',
