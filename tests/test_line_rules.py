@@ -132,3 +132,27 @@ def test_times_in_other_patterns(spark):
 def test_unusable_time_patterns_are_refused(pattern):
     with pytest.raises(ValueError, match="cannot read times"):
         parse_time("t", pattern)
+
+
+def test_event_times_equal_the_parse_and_read_no_further_fields(spark):
+    # Made-up lines: plain, escaped names, ids that are no JSON integers, odd numbers, and lines that are no event.
+    stamp = '"timestamp":"2020-02-11T06:21:14.000Z"'
+    texts = [
+        f'{{"event":"registered",{stamp},"initiator_id":1,"device_type":"web"}}',
+        f' \t{{"event":"app\\u005floaded",{stamp},"initiator_id":2}}',
+        f'{{"\\u0065vent":"\\u0072egistered",{stamp},"initiator_id":3}}',
+        *[f'{{"event":"app_loaded",{stamp},"initiator_id":{n}}}' for n in ("-0", " -0", "\t-0", "0", "-7", "1.0", "1e3", '"4"', "null", "9" * 30)],
+        f'{{"event":"app_loaded",{stamp},"initiator_id":5,"x":0.{"1" * 1200}}}',
+        '{"event":"app_loaded","timestamp":1.50,"initiator_id":6}',
+        f'{{"event":"login",{stamp},"initiator_id":7,"note":"app_loaded"}}',
+        f'{{"event":"app_loaded",{stamp},"initiator_id":8}}}}',
+        "app_loaded",
+        "",
+    ]
+    lines = lines_frame(spark, texts)
+    times = L.event_times(lines)
+    found = sorted(map(tuple, times.collect()), key=str)
+    assert found == sorted(map(tuple, L.parse_events(lines).select(*times.columns).collect()), key=str)
+    assert len(found) == 15
+    assert sorted(r[1] for r in found if r[1] is not None) == [-7, 0, 1, 2, 3, 5, 6]
+    assert "device_type" not in times._jdf.queryExecution().executedPlan().toString()

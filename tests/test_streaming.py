@@ -66,6 +66,16 @@ def test_counts_and_dedup_match_batch(spark, tiny, workdir):
     assert all(kept[t] == i for t, i in repeated.items())
 
 
+def test_state_streams_read_only_event_fields(spark, tiny, workdir):
+    feed = workdir("feed")
+    catalog.log_lines(spark, tiny).write.parquet(feed)
+    for start in (S.start_first_seen_state,):
+        query = start(S.landed_lines_stream(spark, feed), workdir("table"), workdir("ck"), available_now=True)
+        query.awaitTermination()
+        plan = query._jsq.streamingQuery().lastExecution().toString()
+        assert "initiator_id" in plan and "device_type" not in plan
+
+
 def test_quarantine_table_has_each_line_once_after_restarts(spark, odd, workdir):
     feed, checkpoint, table = workdir("feed"), workdir("ck"), workdir("quarantine")
     lines, rest = _feed_in_two_parts(spark, odd, feed)

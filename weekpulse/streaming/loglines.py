@@ -79,7 +79,7 @@ def _merge_changes(table_path: str, keys: tuple[str, ...], folds: Folds) -> Call
 
 
 def _usable_parsed(lines: DataFrame) -> DataFrame:
-    return R.usable(L.parse_events(lines).select("target", "initiator_id", "time"))
+    return R.usable(L.event_times(lines))
 
 
 # Event split ------------------------------------------------------------------
