@@ -69,7 +69,7 @@ def test_counts_and_dedup_match_batch(spark, tiny, workdir):
 def test_state_streams_read_only_event_fields(spark, tiny, workdir):
     feed = workdir("feed")
     catalog.log_lines(spark, tiny).write.parquet(feed)
-    for start in (S.start_first_seen_state,):
+    for start in (S.start_first_seen_state, S.start_hourly_event_counts):
         query = start(S.landed_lines_stream(spark, feed), workdir("table"), workdir("ck"), available_now=True)
         query.awaitTermination()
         plan = query._jsq.streamingQuery().lastExecution().toString()

@@ -166,7 +166,7 @@ HOURLY_FOLDS = {"events": F.max}
 
 def start_hourly_event_counts(lines: DataFrame, table_path: str, checkpoint: str, available_now: bool = False):
     """Running counts of parsed rows per UTC hour of event time and target."""
-    events = L.parse_events(lines).select("target", "time").filter(F.col("time").isNotNull())
+    events = L.event_times(lines).select("target", "time").filter(F.col("time").isNotNull())
     counts = events.groupBy(F.window("time", "1 hour").start.alias("window_start"), "target").agg(
         F.count(F.lit(1)).alias("events")
     )
